@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,21 +15,17 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep the newest row of each key of a change log.
 
-    Rows are ranked by ``order_by`` descending with NULLs counting as oldest; the
-    remaining columns break ties, so exact repeats collapse to one row and the result
-    is repeatable. One shuffle on the key; Spark inserts a partial per-key limit before
-    it (``WindowGroupLimit``), so map tasks already drop superseded rows.
+    Rows are compared on ``order_by`` (greatest wins, NULL counting as oldest), then
+    on the remaining columns, so exact repeats collapse to one row and the result is
+    repeatable. Implemented as one aggregation taking the greatest struct per key:
+    map-side partial aggregation already drops superseded rows before the shuffle, and
+    a key with very many rows costs no more than any other.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    tie_breakers = [c for c in df.columns if c not in keys and c not in order_by]
-    ordering = [F.col(c).desc_nulls_last() for c in order_by] + [
-        F.col(c).desc_nulls_last() for c in tie_breakers
-    ]
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    return (
-        df.withColumn("_latest_rank", F.row_number().over(w))
-        .where(F.col("_latest_rank") == 1)
-        .drop("_latest_rank")
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    newest = F.max(F.struct(*order_by, *rest)).alias("_newest")
+    return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in order_by + rest]).select(
+        *df.columns
     )
 
 

@@ -5,14 +5,18 @@ account holding a third of the rows would then sort a third of the table in one
 ``sequence_and_running_total`` instead cuts each key's rows into chunks that are
 contiguous in the ordering - (date, block of ``block_size`` consecutive ids) - and:
 
-1. aggregates rows per chunk (count, sum) with map-side partial aggregation;
-2. runs a window over the per-key chunk totals, which are tiny, to get for each chunk
-   the count and sum of everything before it;
-3. numbers rows and sums amounts inside each chunk with a window partitioned by the
-   chunk, so no task holds more than one chunk's rows;
-4. adds the chunk offsets to the in-chunk values.
+1. shuffles the rows once on the chunk key;
+2. aggregates each chunk (count, sum) on that same partitioning;
+3. runs a window over the per-key chunk totals, which are tiny, to get for each chunk
+   the count and sum of everything before it, and the key's grand totals;
+4. numbers rows and sums amounts inside each chunk with a window partitioned by the
+   chunk, so no task ever holds more than one chunk's rows of a key;
+5. adds the chunk offsets to the in-chunk values.
 
-The rows are shuffled once, on the chunk key, for both the join and the window.
+Steps 2 and 4 read the same shuffle output, so the input plan runs once.
+
+``keep`` restricts numbering to some rows (an incremental load's date filter) while
+the grand totals still cover all rows.
 """
 
 from __future__ import annotations
@@ -41,8 +45,10 @@ def sequence_and_running_total(
     sequence_name: str = "order_sequence",
     total_name: str = "running_total",
     total_type: str = "decimal(20,2)",
-    block_size: int = 1 << 16,
+    keep: Column | None = None,
     base: DataFrame | None = None,
+    totals: tuple[str, str] | None = None,
+    block_size: int = 1 << 16,
 ) -> DataFrame:
     """Number each key's rows from 1 and add a running sum of ``value_col``.
 
@@ -50,9 +56,11 @@ def sequence_and_running_total(
     which must be unique within a key. The running total sums the non-NULL values up
     to and including the row and is NULL while all are NULL.
 
-    ``base`` optionally continues earlier numbering: a frame with ``key``,
-    ``base_count`` (rows already numbered) and ``base_total`` (the last running total),
-    one row per key. Keys missing from it start at 0.
+    ``keep``: only rows where it holds are numbered and returned.
+    ``base``: continue earlier numbering - a frame with ``key``, ``base_count`` (rows
+    already numbered) and ``base_total`` (the last running total), one row per key.
+    ``totals``: names for the key's row count (non-NULL ids) and value sum over all
+    rows, kept or not.
     """
     chunk = [key, "_null_date", "_chunk_date", "_chunk_block"]
     rows = df.select(
@@ -60,18 +68,31 @@ def sequence_and_running_total(
         F.col(date_col).isNull().alias("_null_date"),
         F.coalesce(F.col(date_col), _epoch()).alias("_chunk_date"),
         F.floor(F.col(id_col) / F.lit(block_size)).alias("_chunk_block"),
+        (F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True)).alias("_keep"),
+    ).repartition(*chunk)
+    value = F.col(value_col)
+    kept_value = F.when(F.col("_keep"), value)
+    stats = rows.groupBy(*chunk).agg(
+        F.count_if("_keep").alias("_kept_rows"),
+        F.sum(kept_value).alias("_kept_sum"),
+        F.count(id_col).alias("_all_rows"),
+        F.sum(value).alias("_all_sum"),
     )
     before = Window.partitionBy(key).orderBy("_null_date", "_chunk_date", "_chunk_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = (
-        rows.groupBy(*chunk)
-        .agg(F.count(F.lit(1)).alias("_chunk_rows"), F.sum(value_col).alias("_chunk_sum"))
-        .select(
-            *chunk,
-            F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_rows_before"),
-            F.sum("_chunk_sum").over(before).alias("_sum_before"),
-        )
+    whole = Window.partitionBy(key)
+    extra = []
+    if totals is not None:
+        extra = [
+            F.sum("_all_rows").over(whole).cast("bigint").alias(totals[0]),
+            F.sum("_all_sum").over(whole).alias(totals[1]),
+        ]
+    offsets = stats.select(
+        *chunk,
+        F.coalesce(F.sum("_kept_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.sum("_kept_sum").over(before).alias("_sum_before"),
+        *extra,
     )
     if base is not None:
         offsets = (
@@ -80,14 +101,14 @@ def sequence_and_running_total(
             .withColumn("_sum_before", _nullable_sum(F.col("_sum_before"), F.col("base_total")))
             .drop("base_count", "base_total")
         )
-    inside = Window.partitionBy(*chunk).orderBy(id_col)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*chunk).orderBy(id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.join(offsets, chunk, "inner")
-        .withColumn(sequence_name, (F.col("_rows_before") + F.row_number().over(inside)).cast("bigint"))
+        .withColumn(sequence_name, (F.col("_rows_before") + F.count_if("_keep").over(inside)).cast("bigint"))
         .withColumn(
             total_name,
-            _nullable_sum(F.col("_sum_before"), F.sum(value_col).over(upto)).cast(total_type),
+            _nullable_sum(F.col("_sum_before"), F.sum(kept_value).over(inside)).cast(total_type),
         )
-        .drop(*chunk[1:], "_rows_before", "_sum_before")
+        .where(F.col("_keep"))
+        .drop(*chunk[1:], "_keep", "_rows_before", "_sum_before")
     )

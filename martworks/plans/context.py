@@ -93,7 +93,7 @@ class Warehouse:
 
     @cached_property
     def order_facts(self) -> DataFrame:
-        return marts.order_facts(self.order_details, self.customer_summary, self.run_ts)
+        return marts.order_facts(self.order_details, self.run_ts)
 
     @cached_property
     def daily_kpis(self) -> DataFrame:

@@ -91,9 +91,7 @@ def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def placeholder_facts(w: Warehouse) -> DataFrame:
-    details = w.order_details_for(placeholders=True)
-    summary = marts.customer_summary(details)
-    return marts.order_facts(details, summary, w.run_ts)
+    return marts.order_facts(w.order_details_for(placeholders=True), w.run_ts)
 
 
 def daily_kpis_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -196,11 +196,17 @@ def attach_customer_totals(details: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def with_order_sequence(facts: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def with_order_sequence(
+    facts: DataFrame,
+    base: DataFrame | None = None,
+    keep=None,
+    totals: tuple[str, str] | None = None,
+) -> DataFrame:
     """Add order_sequence, customer_running_total and is_first_order per customer.
 
-    Orders are numbered by order_date ascending (NULL last), ties by order_id. ``base``
-    continues earlier numbering (see ``sequence_and_running_total``).
+    Orders are numbered by order_date ascending (NULL last), ties by order_id. ``keep``
+    numbers only the rows it selects; ``base`` continues earlier numbering;
+    ``totals`` also returns each customer's order count and revenue over all rows.
     """
     out = sequence_and_running_total(
         facts,
@@ -210,28 +216,43 @@ def with_order_sequence(facts: DataFrame, base: DataFrame | None = None) -> Data
         value_col="amount",
         sequence_name="order_sequence",
         total_name="customer_running_total",
+        keep=keep,
         base=base,
+        totals=totals,
     )
     return out.withColumn("is_first_order", condition_flag(F.col("order_sequence") == 1))
 
 
 def order_facts(
     details: DataFrame,
-    summary: DataFrame,
     run_ts: str | dt.datetime,
+    summary: DataFrame | None = None,
     predicate=None,
     base: DataFrame | None = None,
+    vip: float = 500,
+    regular: float = 200,
 ) -> DataFrame:
     """Order facts with lifetime totals, per-customer sequence and running total.
 
-    ``predicate`` is the incremental filter; it applies before the windows, so the
-    sequence restarts within the kept rows unless ``base`` carries earlier totals.
+    Without ``summary`` the lifetime totals and tier come from the same per-chunk
+    statistics as the running totals, so the details are computed and shuffled once;
+    with it, they are joined from the given customer summary.
+
+    ``predicate`` is the incremental filter. It applies before the windows, so the
+    sequence restarts within the kept rows unless ``base`` carries earlier totals,
+    while lifetime totals still cover every order.
     """
-    facts = attach_customer_totals(details, summary)
-    if predicate is not None:
-        facts = facts.where(predicate)
-    facts = with_order_sequence(facts, base).withColumn("last_updated_at", ts_lit(run_ts))
-    return facts.select(*ORDER_FACTS_COLUMNS)
+    if summary is None:
+        facts = with_order_sequence(
+            details, base, keep=predicate, totals=("customer_total_orders", "customer_total_revenue")
+        )
+        facts = facts.withColumn(
+            "customer_total_revenue", F.col("customer_total_revenue").cast("decimal(20,2)")
+        ).withColumn("customer_tier", customer_tier("customer_total_revenue", vip, regular))
+    else:
+        facts = attach_customer_totals(details, summary)
+        facts = with_order_sequence(facts, base, keep=predicate)
+    return facts.withColumn("last_updated_at", ts_lit(run_ts)).select(*ORDER_FACTS_COLUMNS)
 
 
 def daily_kpis(facts: DataFrame) -> DataFrame:

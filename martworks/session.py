@@ -17,9 +17,19 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "snappy",
+    # List partition folders with a bounded number of tasks: the default launches one
+    # task per folder, which costs more than reading a daily-partitioned table.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime-settable recommended settings to an existing session."""
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -16,6 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from martworks.session import configure
+
 INPUT_TABLES = ["customer_rows", "order_rows", "customer_versions", "check_rules"]
 
 
@@ -34,7 +36,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
-    session = builder.getOrCreate()
+    session = configure(builder.getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martworks-tests-"))
