@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     # List partition folders with a bounded number of tasks: the default launches one
     # task per folder, which costs more than reading a daily-partitioned table.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Keep several writer tasks when a small table is written into many partitions;
+    # large inputs are unaffected, their partitions are far above this size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
 }
 
 
