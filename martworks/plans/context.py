@@ -9,13 +9,18 @@ only rows whose ``loaded_at`` is earlier are visible.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.operators.quality import Rule, quality_report
+from martworks.operators.sequence import HOT_ROWS, hot_keys
 from martworks.plans import marts
 from martworks.session import instant, ts_lit, work_dir
 from martworks.sources import readers
@@ -35,7 +40,9 @@ class Warehouse:
         source_dir: str,
         run_ts: str | dt.datetime = RUN_TS,
         arrived_before: str | dt.datetime | None = None,
+        hot_rows: int = HOT_ROWS,
     ):
+        self.hot_rows = hot_rows
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = instant(run_ts)
@@ -91,15 +98,45 @@ class Warehouse:
     def customer_summary(self) -> DataFrame:
         return marts.customer_summary(self.order_details)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers with too many order rows for one task; counted on the raw log,
+        whose counts bound those of the details from above."""
+        return hot_keys(self.order_rows, "customer_id", self.hot_rows)
+
+    def facts_from(self, details: DataFrame, predicate=None, base: DataFrame | None = None) -> DataFrame:
+        return marts.order_facts(
+            details, self.run_ts, predicate=predicate, base=base, hot_customers=self.hot_customers
+        )
+
     @cached_property
     def order_facts(self) -> DataFrame:
-        return marts.order_facts(self.order_details, self.run_ts)
+        return self.facts_from(self.order_details)
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
         return marts.daily_kpis(self.order_facts)
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` computed for the duration of a write that reads it more than once.
+
+    The plan of the order facts reads the order details twice (chunk totals and rows)
+    and Spark cannot share the two branches, so a job that stores facts keeps the
+    details in memory and on local disk while it writes, and releases them after. A
+    lost executor only means its blocks are recomputed from the lineage.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache in one job first: the branches that read it run as concurrent
+    # stages, and each would otherwise compute the partitions it finds missing.
+    df.count()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for the tables one job run writes."""
     return work_dir(spark, job)

@@ -45,7 +45,7 @@ def incremental_facts(w: Warehouse, lookback_days: int = 7, base: DataFrame | No
     """One incremental run's rows: orders dated from the run date minus the lookback
     on, with lifetime totals over all of the run's orders."""
     predicate = filter_lookback("order_date", w.today, lookback_days)
-    return marts.order_facts(w.order_details, w.run_ts, predicate=predicate, base=base)
+    return w.facts_from(w.order_details, predicate=predicate, base=base)
 
 
 def _read_facts(spark: SparkSession, target: str, schema) -> DataFrame:

@@ -67,11 +67,15 @@ def customer_summary_placeholders(spark: SparkSession, source_dir: str) -> DataF
     return marts.customer_summary(w.order_details_for(placeholders=True))
 
 
+def store_facts(spark: SparkSession, w: Warehouse, target: str) -> DataFrame:
+    """Build the order facts once and store them partitioned by order date."""
+    return store(spark, w.order_facts, target, ["order_date"])
+
+
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build of the order facts, stored partitioned by order date."""
     w = Warehouse(spark, source_dir)
-    run = new_run_dir(spark, "order_facts")
-    return store(spark, w.order_facts, f"{run}/order_facts", ["order_date"])
+    return store_facts(spark, w, f"{new_run_dir(spark, 'order_facts')}/order_facts")
 
 
 def full_refresh_order_facts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -82,16 +86,19 @@ def full_refresh_order_facts(spark: SparkSession, source_dir: str, target: str |
     """
     w = Warehouse(spark, source_dir)
     target = target or f"{new_run_dir(spark, 'order_facts')}/order_facts"
-    return store(spark, w.order_facts, target, ["order_date"])
+    return store_facts(spark, w, target)
 
 
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily KPIs by country, segment and tier, published as a view."""
-    return publish_view(Warehouse(spark, source_dir).daily_kpis, "daily_kpis")
+    """Daily KPIs by country, segment and tier: stored once as a pre-aggregated
+    summary, and published as a view over it, so readers never recompute the facts."""
+    w = Warehouse(spark, source_dir)
+    summary = store(spark, w.daily_kpis, f"{new_run_dir(spark, 'daily_kpis')}/daily_kpis")
+    return publish_view(summary, "daily_kpis")
 
 
 def placeholder_facts(w: Warehouse) -> DataFrame:
-    return marts.order_facts(w.order_details_for(placeholders=True), w.run_ts)
+    return w.facts_from(w.order_details_for(placeholders=True))
 
 
 def daily_kpis_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:

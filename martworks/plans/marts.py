@@ -174,8 +174,7 @@ def customer_summary(details: DataFrame, vip: float = 500, regular: float = 200)
         F.count_if(F.col("order_value_tier") == HIGH_VALUE).alias("high_value_orders"),
         F.count_if(F.col("order_value_tier") == MEDIUM_VALUE).alias("medium_value_orders"),
         F.count_if(F.col("order_value_tier") == LOW_VALUE).alias("low_value_orders"),
-        # A handful of categories per customer: a small set, no row-multiplying Expand.
-        F.size(F.collect_set("product_category")).cast("bigint").alias("distinct_categories"),
+        F.count_distinct("product_category").alias("distinct_categories"),
     )
     return agg.withColumn("customer_tier", customer_tier("total_revenue", vip, regular)).select(
         *CUSTOMER_SUMMARY_COLUMNS
@@ -201,12 +200,14 @@ def with_order_sequence(
     base: DataFrame | None = None,
     keep=None,
     totals: tuple[str, str] | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """Add order_sequence, customer_running_total and is_first_order per customer.
 
     Orders are numbered by order_date ascending (NULL last), ties by order_id. ``keep``
     numbers only the rows it selects; ``base`` continues earlier numbering;
-    ``totals`` also returns each customer's order count and revenue over all rows.
+    ``totals`` also returns each customer's order count and revenue over all rows;
+    ``hot_customers`` lists customers too large for one task (found if not given).
     """
     out = sequence_and_running_total(
         facts,
@@ -219,6 +220,7 @@ def with_order_sequence(
         keep=keep,
         base=base,
         totals=totals,
+        hot=hot_customers,
     )
     return out.withColumn("is_first_order", condition_flag(F.col("order_sequence") == 1))
 
@@ -231,12 +233,13 @@ def order_facts(
     base: DataFrame | None = None,
     vip: float = 500,
     regular: float = 200,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """Order facts with lifetime totals, per-customer sequence and running total.
 
-    Without ``summary`` the lifetime totals and tier come from the same per-chunk
-    statistics as the running totals, so the details are computed and shuffled once;
-    with it, they are joined from the given customer summary.
+    Without ``summary`` the lifetime totals and tier come from the same window or
+    chunk pass as the running totals, so the details are read once; with it, they
+    are joined from the given customer summary.
 
     ``predicate`` is the incremental filter. It applies before the windows, so the
     sequence restarts within the kept rows unless ``base`` carries earlier totals,
@@ -244,23 +247,29 @@ def order_facts(
     """
     if summary is None:
         facts = with_order_sequence(
-            details, base, keep=predicate, totals=("customer_total_orders", "customer_total_revenue")
+            details,
+            base,
+            keep=predicate,
+            totals=("customer_total_orders", "customer_total_revenue"),
+            hot_customers=hot_customers,
         )
         facts = facts.withColumn(
             "customer_total_revenue", F.col("customer_total_revenue").cast("decimal(20,2)")
         ).withColumn("customer_tier", customer_tier("customer_total_revenue", vip, regular))
     else:
         facts = attach_customer_totals(details, summary)
-        facts = with_order_sequence(facts, base, keep=predicate)
+        facts = with_order_sequence(facts, base, keep=predicate, hot_customers=hot_customers)
     return facts.withColumn("last_updated_at", ts_lit(run_ts)).select(*ORDER_FACTS_COLUMNS)
 
 
 def daily_kpis(facts: DataFrame) -> DataFrame:
     """Thirteen KPIs per day, country, customer segment and customer tier.
 
-    One aggregation. The category count uses a small set instead of a second
-    distinct aggregate, so Spark plans a single two-phase distinct count of customers
-    rather than an ``Expand`` that multiplies every row.
+    One aggregation. The two exact distinct counts are planned by Spark as one
+    ``Expand`` feeding a two-phase aggregation; partial aggregation on (group,
+    customer) and (group, category) shrinks the expanded rows before the shuffle.
+    Measured faster than counting categories with a per-group set, which forces the
+    object aggregate into its sort-based fallback on many groups.
     """
     amount = F.col("amount")
     tier = F.col("order_value_tier")
@@ -282,7 +291,7 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
         F.sum(F.when(tier == MEDIUM_VALUE, amount).otherwise(F.lit(0))).alias("medium_value_revenue"),
         F.sum(F.when(tier == LOW_VALUE, amount).otherwise(F.lit(0))).alias("low_value_revenue"),
         F.count_if(F.col("is_first_order")).alias("first_time_orders"),
-        F.size(F.collect_set("product_category")).cast("bigint").alias("distinct_categories"),
+        F.count_distinct("product_category").alias("distinct_categories"),
         F.round(F.avg("customer_running_total"), 2).cast("decimal(24,2)").alias("avg_customer_lifetime_value"),
     )
     return grouped.withColumn(

@@ -38,3 +38,30 @@ def test_facts_types(spark, sf001):
     assert types["avg_customer_lifetime_value"] == "decimal(24,2)"
     assert types["revenue_per_customer"] == "decimal(24,2)"
     assert types["order_year"] == "int"
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_facts_hot_customer_path(spark, data_dir, hot_rows):
+    """Customers above the threshold are numbered in chunks; the result must not change."""
+    from martworks.plans.context import Warehouse
+
+    w = Warehouse(spark, data_dir, hot_rows=hot_rows)
+    assert w.hot_customers, "the threshold makes at least one customer hot"
+    assert_same_rows(w.order_facts, duck(mart_sql.ORDER_FACTS, data_dir))
+
+
+def test_continued_sequence_hot_path(spark, sf001):
+    """Continuing earlier numbering gives the same rows on both paths."""
+    from pyspark.sql import functions as F
+
+    from martworks.plans import marts
+    from martworks.plans.context import Warehouse
+
+    w = Warehouse(spark, sf001)
+    base = w.order_details.groupBy("customer_id").agg(
+        F.lit(3).cast("bigint").alias("base_count"), F.lit("10.50").cast("decimal(20,2)").alias("base_total")
+    )
+    keep = F.col("order_date") >= F.lit("2026-06-01").cast("date")
+    plain = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[])
+    chunked = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[1, 4, 7])
+    assert_same_rows(chunked, [tuple(r) for r in plain.collect()])
