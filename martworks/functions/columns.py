@@ -89,3 +89,31 @@ def rounded_mean(c: str | Column, scale: int = 2) -> Column:
 def safe_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     """Rounded quotient; NULL when the divisor is 0 (never a division error)."""
     return F.round(num / F.nullif(den, F.lit(0)), scale)
+
+
+def project_columns(df, mapping: dict[str, str]):
+    """Select and rename: ``{source_column: output_name}``, in the mapping's order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def placeholder_columns(df, today):
+    """The literal model's constants: empty email, segment ``Standard``, category
+    ``General``, status ``Completed``, and both dates set to ``today``."""
+    from martworks.session import date_lit
+
+    day = date_lit(today)
+    return df.withColumns(
+        {
+            "email": F.lit(""),
+            "customer_segment": F.lit("Standard"),
+            "order_date": day,
+            "signup_date": day,
+            "product_category": F.lit("General"),
+            "order_status": F.lit(COMPLETED),
+        }
+    )
+
+
+def with_orders_only(df, order_key: str = "order_id"):
+    """Drop rows without an order (customers kept by an outer join)."""
+    return df.where(F.col(order_key).isNotNull())

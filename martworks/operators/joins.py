@@ -40,3 +40,14 @@ def without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key no row of ``other`` carries (NULL keys are kept)."""
     keys = other.select(key).where(F.col(key).isNotNull()).distinct()
     return df.join(keys, key, "left_anti")
+
+
+def upsert(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``existing`` whose key the batch lacks, plus every batch row.
+
+    With one batch row per key the result has one row per key, and applying the same
+    batch again gives the same rows.
+    """
+    return existing.join(batch.select(key).distinct(), key, "left_anti").unionByName(
+        batch.select(*existing.columns)
+    )

@@ -28,12 +28,13 @@ from martworks.functions.columns import (
     date_parts,
     days_since,
     order_value_tier,
+    placeholder_columns,
     safe_ratio,
 )
 from martworks.operators.joins import dimension_left_join, without_match
 from martworks.operators.latest import latest_per_key
 from martworks.operators.sequence import sequence_and_running_total
-from martworks.session import date_lit, instant, ts_lit
+from martworks.session import instant, ts_lit
 
 ORDER_DETAILS_COLUMNS = [
     "customer_id", "customer_name", "email", "country", "customer_segment",
@@ -133,17 +134,7 @@ def order_details(
     if placeholders:
         if today is None:
             raise ValueError("placeholders need the run date as today")
-        day = date_lit(today)
-        joined = joined.withColumns(
-            {
-                "email": F.lit(""),
-                "customer_segment": F.lit("Standard"),
-                "order_date": day,
-                "signup_date": day,
-                "product_category": F.lit("General"),
-                "order_status": F.lit(COMPLETED),
-            }
-        )
+        joined = placeholder_columns(joined, today)
     return joined.select(
         "customer_id", "customer_name", "email", "country", "customer_segment",
         "order_id", "order_date", "amount", "product_category", "order_status",
@@ -316,3 +307,8 @@ def reaggregate_kpis(summary: DataFrame, dimensions: list[str], measures: list[s
 def run_day(run_ts: str | dt.datetime) -> dt.date:
     """The date of a run time, used as 'today' by the date filters."""
     return instant(run_ts).date()
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` a repeatable top-n (no full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

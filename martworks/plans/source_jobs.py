@@ -68,11 +68,8 @@ def orders_for_customers(
 
 def recent_orders_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent order rows in a repeatable order (a top-n, not a sort)."""
-    return (
-        readers.order_rows(spark, source_dir)
-        .orderBy(F.col("order_date").desc_nulls_last(), F.col("order_id").desc(), F.col("loaded_at").desc())
-        .limit(n)
-    )
+    order = [F.col("order_date").desc_nulls_last(), F.col("order_id").desc(), F.col("loaded_at").desc()]
+    return marts.preview(readers.order_rows(spark, source_dir), n, order)
 
 
 def duplicate_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
