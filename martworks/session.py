@@ -18,7 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "snappy",
     # List partition folders with a bounded number of tasks: the default launches one
-    # task per folder, which costs more than reading a daily-partitioned table.
+    # task per folder, which costs more than reading a daily-partitioned table. (The
+    # table readers and writers also apply this for their own calls.)
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Keep several writer tasks when a small table is written into many partitions;
     # large inputs are unaffected, their partitions are far above this size.

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,30 @@ from pyspark.sql.types import StructType
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Settings for reading and writing tables with thousands of partition folders, applied
+# only where the session still has Spark's default (left value), and only for the call:
+# listing folders with a bounded number of tasks instead of one task per folder, and
+# keeping several writer tasks when a small table fans out into many partitions.
+PARTITIONED_IO = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": ("10000", "64"),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": ("1MB", "16KB"),
+}
+
+
+@contextmanager
+def partitioned_io(spark: SparkSession) -> Iterator[None]:
+    """Apply ``PARTITIONED_IO`` for the duration of one read or write."""
+    changed = []
+    for key, (default, tuned) in PARTITIONED_IO.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, tuned)
+            changed.append((key, default))
+    try:
+        yield
+    finally:
+        for key, default in changed:
+            spark.conf.set(key, default)
+
 
 def _partitioned(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
     """Group rows of one partition value into few write tasks.
@@ -51,7 +76,8 @@ def write_table(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    with partitioned_io(df.sparkSession):
+        writer.parquet(target)
 
 
 def create_partitioned_table(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
@@ -65,7 +91,8 @@ def read_back(spark: SparkSession, target: str, schema: StructType) -> DataFrame
     Partition columns come back typed by the schema (no inference) and in their
     declared position instead of at the end.
     """
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    with partitioned_io(spark):
+        return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -88,13 +115,14 @@ def replace_partitions(batch: DataFrame, target: str, partition_by: Sequence[str
 
     Re-running with the same batch leaves the same table.
     """
-    (
-        _partitioned(batch, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(target)
-    )
+    with partitioned_io(batch.sparkSession):
+        (
+            _partitioned(batch, partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(target)
+        )
 
 
 def partition_dir_name(column: str, value) -> str:
