@@ -10,8 +10,10 @@ customer summary by recomputing only the customers a batch touches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.filters import filter_lookback
@@ -52,11 +54,45 @@ def _read_facts(spark: SparkSession, target: str, schema) -> DataFrame:
     return read_back(spark, target, schema)
 
 
+def table_exists(spark: SparkSession, target: str) -> bool:
+    try:
+        spark.read.parquet(target)
+        return True
+    except AnalysisException:
+        return False
+
+
+def incremental_append(
+    spark: SparkSession,
+    build: Callable[[Column | None], DataFrame],
+    target: str,
+    predicate: Column,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Load an incremental table: the first run (no table yet) stores ``build(None)``,
+    the full build; later runs append ``build(predicate)`` by column name, with no key
+    check. ``build`` applies the predicate where it belongs, for facts before the
+    windows. Returns the rows this run wrote (lazily)."""
+    if not table_exists(spark, target):
+        rows = build(None)
+        write_table(rows, target, partition_by)
+        return rows
+    rows = build(predicate)
+    append_rows(rows, target, read_back(spark, target, rows.schema).schema, partition_by)
+    return rows
+
+
+def _fact_run(spark: SparkSession, source_dir: str, run_ts: str, target: str, arrived_before=None, base=None, lookback_days: int = 7):
+    w = Warehouse(spark, source_dir, run_ts, arrived_before=arrived_before)
+    predicate = filter_lookback("order_date", w.today, lookback_days)
+    return incremental_append(
+        spark, lambda p: w.facts_from(w.order_details, predicate=p, base=base), target, predicate, FACTS_PARTITIONS
+    )
+
+
 def _first_run(spark: SparkSession, source_dir: str, run_ts: str, target: str) -> DataFrame:
     """The first run: a full build from the rows that had arrived, creating the table."""
-    first = Warehouse(spark, source_dir, run_ts, arrived_before=run_ts).order_facts
-    write_table(first, target, FACTS_PARTITIONS)
-    return first
+    return _fact_run(spark, source_dir, run_ts, target, arrived_before=run_ts)
 
 
 def order_facts_incremental(
@@ -65,8 +101,7 @@ def order_facts_incremental(
     """A full build, then one incremental run appending the seven-day lookback."""
     target = f"{new_run_dir(spark, 'order_facts_incremental')}/order_facts"
     first = _first_run(spark, source_dir, first_run, target)
-    rows = incremental_facts(Warehouse(spark, source_dir, second_run))
-    append_rows(rows, target, first.schema, FACTS_PARTITIONS)
+    _fact_run(spark, source_dir, second_run, target)
     return _read_facts(spark, target, first.schema)
 
 
@@ -104,8 +139,7 @@ def order_facts_batch_replay(
     target = f"{new_run_dir(spark, 'order_facts_batch_replay')}/order_facts"
     first = _first_run(spark, source_dir, runs[0], target)
     for run in runs[1:]:
-        rows = incremental_facts(Warehouse(spark, source_dir, run, arrived_before=run))
-        append_rows(rows, target, first.schema, FACTS_PARTITIONS)
+        _fact_run(spark, source_dir, run, target, arrived_before=run)
     return _read_facts(spark, target, first.schema)
 
 
