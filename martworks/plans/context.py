@@ -9,11 +9,8 @@ only rows whose ``loaded_at`` is earlier are visible.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,25 +115,6 @@ class Warehouse:
         return marts.daily_kpis(self.order_facts)
 
 
-@contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` computed for the duration of a write that reads it more than once.
-
-    The plan of the order facts reads the order details twice (chunk totals and rows)
-    and Spark cannot share the two branches, so a job that stores facts keeps the
-    details in memory and on local disk while it writes, and releases them after. A
-    lost executor only means its blocks are recomputed from the lineage.
-    """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache in one job first: the branches that read it run as concurrent
-    # stages, and each would otherwise compute the partitions it finds missing.
-    df.count()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for the tables one job run writes."""
     return work_dir(spark, job)
