@@ -102,6 +102,14 @@ class Warehouse:
         return hot_keys(self.order_rows, "customer_id", self.hot_rows)
 
     def facts_from(self, details: DataFrame, predicate=None, base: DataFrame | None = None) -> DataFrame:
+        """Order facts over ``details``. With hot customers the numbering reads the
+        details three times (ordinary rows, hot chunk totals, hot rows), so they are
+        first stored in the shared work folder and read back: computed once, and a
+        lost executor never recomputes the reductions behind them."""
+        if self.hot_customers:
+            stored = f"{work_dir(self.spark, 'order_details')}/order_details"
+            write_table(details, stored)
+            details = read_back(self.spark, stored, details.schema)
         return marts.order_facts(
             details, self.run_ts, predicate=predicate, base=base, hot_customers=self.hot_customers
         )
