@@ -278,9 +278,9 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
         F.avg(amount).alias("avg_order_value"),
         F.count_if(F.col("order_status") == COMPLETED).alias("completed_orders"),
         F.count_if(F.col("order_status") == PENDING).alias("pending_orders"),
-        F.sum(F.when(tier == HIGH_VALUE, amount).otherwise(F.lit(0))).alias("high_value_revenue"),
-        F.sum(F.when(tier == MEDIUM_VALUE, amount).otherwise(F.lit(0))).alias("medium_value_revenue"),
-        F.sum(F.when(tier == LOW_VALUE, amount).otherwise(F.lit(0))).alias("low_value_revenue"),
+        F.sum(F.when(tier == HIGH_VALUE, amount).otherwise(F.lit(0))).cast("decimal(20,2)").alias("high_value_revenue"),
+        F.sum(F.when(tier == MEDIUM_VALUE, amount).otherwise(F.lit(0))).cast("decimal(20,2)").alias("medium_value_revenue"),
+        F.sum(F.when(tier == LOW_VALUE, amount).otherwise(F.lit(0))).cast("decimal(20,2)").alias("low_value_revenue"),
         F.count_if(F.col("is_first_order")).alias("first_time_orders"),
         F.count_distinct("product_category").alias("distinct_categories"),
         F.round(F.avg("customer_running_total"), 2).cast("decimal(24,2)").alias("avg_customer_lifetime_value"),

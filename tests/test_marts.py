@@ -65,3 +65,10 @@ def test_continued_sequence_hot_path(spark, sf001):
     plain = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[])
     chunked = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[1, 4, 7])
     assert_same_rows(chunked, [tuple(r) for r in plain.collect()])
+
+
+def test_kpi_types(spark, sf001):
+    types = dict(mart_jobs.daily_kpis(spark, sf001).dtypes)
+    for name in ("total_revenue", "high_value_revenue", "medium_value_revenue", "low_value_revenue"):
+        assert types[name] == "decimal(20,2)", name
+    assert types["avg_order_value"] == "decimal(14,6)"
