@@ -168,9 +168,9 @@ def _cuts(sized: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _planned(docs: DataFrame, weights: Sequence[float], share: float, max_copies: int) -> DataFrame:
-    """Per source and size: source_size, target, copies for every document, and the last draw that gets one more."""
-    sized = stored(_keyed(docs.select("doc_id", "text", "source")).drop("row"), "mix-sizes")
+def _planned(docs: DataFrame, weights: Sequence[float], share: float, max_copies: int) -> tuple[DataFrame, DataFrame]:
+    """The sizes of all documents, and per source and size: source_size, target, copies for every document, and the last draw that gets one more."""
+    sized = stored(_keyed(docs.select("doc_id", "text", "source")).select("row.doc_id", "*").drop("row"), "mix-sizes")
     cells = stored(sized.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("docs")), "mix-cells")
     sources = cells.groupBy("source_key").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = share_targets(sources, weights, share, max_copies)
@@ -188,7 +188,7 @@ def _copies() -> Column:
 def mixed_sizes(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_copies: int = 2) -> DataFrame:
     """What the mix takes from each row of ``docs(doc_id, text, source)``.
 
-    Columns: locator, source_key, draw, size, source_size, target, copies. Sizes are
+    Columns: doc_id, locator, source_key, draw, size, source_size, target, copies. Sizes are
     words; a NULL text has none. Documents without words are taken once. The choice
     depends only on the ids, so reruns agree; rows with the same id are told apart by
     their place in the files. An empty table gives an empty result.
