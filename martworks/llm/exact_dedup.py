@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from martworks.llm.rows import located, on_files, stored
 from martworks.session import work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Without preallocated files, many small state partitions take little room.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -31,8 +35,9 @@ def update_state(arrivals: DataFrame, checkpoint: str) -> DataFrame:
     not counted again.
     """
     spark = arrivals.sparkSession
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         held = arrivals.groupBy("digest").agg(
             F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("copies")
@@ -46,7 +51,8 @@ def update_state(arrivals: DataFrame, checkpoint: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     kept, copies = (F.col("value")[name] for name in state.schema["value"].dataType.names)
     return state.select(
