@@ -23,7 +23,7 @@ from martworks.llm.rows import stored
 K1, B = 1.2, 0.75
 BLOCK = 32
 #: Documents in a shard on average; bounds the memory of a task.
-SHARD_DOCS = 40_000
+SHARD_DOCS = 12_000
 
 
 def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +145,7 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([o[j] for o in out])) for j in range(3)], ["query_id", "doc_id", "score"])
 
-    near = indexed.unionByName(sent).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    near = indexed.unionByName(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "kind")
     found = near.mapInArrow(answered, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
