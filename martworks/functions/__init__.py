@@ -18,7 +18,6 @@ from martworks.functions.filters import (
     filter_lookback,
     filter_since,
     filter_trailing_days,
-    partition_filter,
 )
 
 __all__ = [
@@ -34,7 +33,6 @@ __all__ = [
     "filter_trailing_days",
     "midnight",
     "order_value_tier",
-    "partition_filter",
     "rounded_mean",
     "safe_ratio",
     "whole_days_elapsed",

@@ -82,8 +82,16 @@ def midnight(d: str | Column) -> Column:
 
 
 def rounded_mean(c: str | Column, scale: int = 2) -> Column:
-    """Mean rounded half-up to ``scale`` places."""
-    return F.round(F.avg(_col(c)), scale)
+    """Mean of a decimal column with at most ``scale`` decimals, rounded half away from zero once.
+
+    ``avg`` already rounds, so rounding its result can move a mean across a half. Here
+    the division is one of whole numbers.
+    """
+    whole = "decimal(38,0)"
+    total, rows = F.sum(c), F.count(c).cast(whole)
+    units = (F.abs(total) * 10**scale).cast(whole)
+    mean = F.call_function("div", (units * 2 + rows).cast(whole), F.nullif(rows * 2, F.lit(0)).cast(whole))
+    return (F.when(total < 0, -mean).otherwise(mean).cast("decimal(24,0)") / 10**scale).cast(f"decimal(24,{scale})")
 
 
 def safe_ratio(num: Column, den: Column, scale: int = 2) -> Column:

@@ -61,17 +61,29 @@ def _new_versions(candidates: DataFrame, attrs: Sequence[str], stamp: Column, ru
     )
 
 
+def _open_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The newest open version of each key: ``_has_open`` and the columns as ``_old_*``."""
+    newest = F.max(F.struct("valid_from", *[c for c in columns if c != "valid_from"])).alias("_newest")
+    return history.where(F.col("valid_to").isNull()).groupBy(key).agg(newest).select(
+        key, F.lit(True).alias("_has_open"), *[F.col(f"_newest.{c}").alias(f"_old_{c}") for c in columns]
+    )
+
+
 def _close(history: DataFrame, closes: DataFrame, key: str) -> DataFrame:
-    """Set ``valid_to`` of the open version of each key in ``closes`` (``_close_at``)."""
+    """Close the open versions of each key in ``closes`` (``_close_at``).
+
+    A key should have one. Of several, each older one ends where the next one starts,
+    and copies of one version become a single row.
+    """
     cols = history.columns
+    closing = F.col("valid_to").isNull() & F.col("_close_at").isNotNull()
+    newer = F.lag("valid_from").over(Window.partitionBy(key, "_closing").orderBy(F.desc("valid_from")))
     return (
         history.join(closes, key, "left")
-        .withColumn(
-            "valid_to",
-            F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(), F.col("_close_at")).otherwise(
-                F.col("valid_to")
-            ),
-        )
+        .withColumn("_closing", closing)
+        .withColumn("_newer", F.when(F.col("_closing"), newer))
+        .where(F.col("_newer").isNull() | (F.col("_newer") != F.col("valid_from")))
+        .withColumn("valid_to", F.when(F.col("_closing"), F.coalesce("_newer", "_close_at")).otherwise(F.col("valid_to")))
         .select(*cols)
     )
 
@@ -86,12 +98,9 @@ def scd2_timestamp(history: DataFrame, batch: DataFrame, key: str, run_ts: Insta
     nothing.
     """
     attrs = [c for c in history.columns if c not in ("updated_at", "snapshot_timestamp", "valid_from", "valid_to", "version_updated_at")]
-    open_rows = history.where(F.col("valid_to").isNull()).select(
-        key, F.lit(True).alias("_has_open"), F.col("valid_from").alias("_open_from")
-    )
-    cand = batch.join(open_rows, key, "left")
+    cand = batch.join(_open_versions(history, key, ["valid_from"]), key, "left")
     changed = cand.where(
-        F.col("_has_open").isNull() | F.coalesce(F.col("updated_at") > F.col("_open_from"), F.lit(False))
+        F.col("_has_open").isNull() | F.coalesce(F.col("updated_at") > F.col("_old_valid_from"), F.lit(False))
     )
     closes = changed.where(F.col("_has_open").isNotNull()).select(key, F.col("updated_at").alias("_close_at"))
     new = _new_versions(changed, attrs, F.col("updated_at"), run_ts)
@@ -113,10 +122,7 @@ def scd2_check(
     version and its old values, even if unchecked columns differ.
     """
     attrs = [c for c in history.columns if c not in ("updated_at", "snapshot_timestamp", "valid_from", "valid_to", "version_updated_at")]
-    open_rows = history.where(F.col("valid_to").isNull()).select(
-        key, F.lit(True).alias("_has_open"), *[F.col(c).alias(f"_old_{c}") for c in check_cols]
-    )
-    cand = batch.join(open_rows, key, "left")
+    cand = batch.join(_open_versions(history, key, check_cols), key, "left")
     differs = F.lit(False)
     for c in check_cols:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))

@@ -1,23 +1,16 @@
 """Per-key order sequence and running total that stay fast when one key is huge.
 
-A window partitioned by customer sends all of a customer's orders to one task, which
-is right for ordinary customers and fatal for a house account holding a third of the
-rows. ``sequence_and_running_total`` therefore splits keys in two:
+A window partitioned by customer would send all of a customer's orders to one task. The
+rows of every key are therefore cut into chunks that are contiguous in the ordering, (date,
+block of ``block_size`` consecutive ids):
 
-* **ordinary keys** - one window partitioned by the key computes the sequence, the
-  running total and the key's totals in a single pass;
-* **hot keys** - keys with more than ``hot_rows`` rows - are cut into chunks that are
-  contiguous in the ordering, (date, block of ``block_size`` consecutive ids):
+1. each chunk is aggregated (count, sum) with map-side partial aggregation;
+2. a window over the per-key chunk totals gives each chunk the count and sum of
+   everything before it, and the key's grand totals;
+3. rows are numbered and summed inside their chunk, and the chunk offsets are added.
 
-  1. each chunk is aggregated (count, sum) with map-side partial aggregation;
-  2. a window over the per-key chunk totals, which are few, gives each chunk the count
-     and sum of everything before it, and the key's grand totals;
-  3. rows are numbered and summed inside their chunk, so no task holds more than one
-     chunk's rows of a key, and the chunk offsets are added.
-
-The hot keys are found by a per-key count before planning. Their number is bounded by
-the row count divided by ``hot_rows``, so the list is small and is applied as an
-``IN`` set; with no hot key only the ordinary plan runs.
+All keys take this one plan, whatever their size. It reads its input twice, so pass a
+stored table rather than the reductions behind it.
 
 ``keep`` restricts numbering to some rows (an incremental load's date filter) while
 the grand totals still cover all rows; ``base`` continues earlier numbering.
@@ -25,14 +18,9 @@ the grand totals still cover all rows; ``base`` continues earlier numbering.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Keys with more rows than this are numbered in chunks.
-HOT_ROWS = 1 << 20
-
 
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("date")
@@ -45,20 +33,6 @@ def _nullable_sum(a: Column, b: Column) -> Column:
     )
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """Non-NULL keys with more than ``hot_rows`` rows (at most ``rows / hot_rows``).
-
-    NULL is left out: ``IN`` with a NULL element is NULL, not false, for other keys.
-    """
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-    )
-    return [r[0] for r in counts.select(key).collect()]
-
-
 def _with_base(df: DataFrame, key: str, base: DataFrame | None) -> DataFrame:
     if base is None:
         return df.withColumn("_base_count", F.lit(0)).withColumn("_base_total", F.lit(None).cast("decimal(20,2)"))
@@ -69,25 +43,6 @@ def _with_base(df: DataFrame, key: str, base: DataFrame | None) -> DataFrame:
     ).withColumn("_base_count", F.coalesce(F.col("_base_count"), F.lit(0)))
 
 
-def _ordinary(
-    rows: DataFrame,
-    key: str,
-    date_col: str,
-    id_col: str,
-    value_col: str,
-    totals: tuple[str, str] | None,
-) -> DataFrame:
-    order = [F.col(date_col).asc_nulls_last(), F.col(id_col).asc()]
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
-    out = rows.withColumn("_seq", F.count_if("_keep").over(upto)).withColumn(
-        "_run", F.sum(F.when(F.col("_keep"), F.col(value_col))).over(upto)
-    )
-    if totals is not None:
-        out = out.withColumn(totals[0], F.count(id_col).over(whole)).withColumn(totals[1], F.sum(value_col).over(whole))
-    return out
-
-
 def _chunked(
     rows: DataFrame,
     key: str,
@@ -97,12 +52,14 @@ def _chunked(
     totals: tuple[str, str] | None,
     block_size: int,
 ) -> DataFrame:
-    chunk = [key, "_null_date", "_chunk_date", "_chunk_block"]
+    # Inside a struct NULL keys are equal, so they join like any other.
+    chunk = ["_chunk_key", "_null_date", "_chunk_date", "_chunk_block"]
     rows = rows.select(
         "*",
+        F.struct(key).alias("_chunk_key"),
         F.col(date_col).isNull().alias("_null_date"),
         F.coalesce(F.col(date_col), _epoch()).alias("_chunk_date"),
-        F.floor(F.col(id_col) / F.lit(block_size)).alias("_chunk_block"),
+        F.coalesce(F.floor(F.col(id_col) / F.lit(block_size)), F.lit(-1)).alias("_chunk_block"),
     )
     kept_value = F.when(F.col("_keep"), F.col(value_col))
     stats = rows.groupBy(*chunk).agg(
@@ -111,10 +68,10 @@ def _chunked(
         F.count(id_col).alias("_all_rows"),
         F.sum(value_col).alias("_all_sum"),
     )
-    before = Window.partitionBy(key).orderBy("_null_date", "_chunk_date", "_chunk_block").rowsBetween(
+    before = Window.partitionBy("_chunk_key").orderBy("_null_date", "_chunk_date", "_chunk_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    whole = Window.partitionBy(key)
+    whole = Window.partitionBy("_chunk_key")
     extra = []
     if totals is not None:
         extra = [F.sum("_all_rows").over(whole).alias(totals[0]), F.sum("_all_sum").over(whole).alias(totals[1])]
@@ -129,7 +86,7 @@ def _chunked(
         rows.join(offsets, chunk, "inner")
         .withColumn("_seq", F.col("_rows_before") + F.count_if("_keep").over(inside))
         .withColumn("_run", _nullable_sum(F.col("_sum_before"), F.sum(kept_value).over(inside)))
-        .drop(*chunk[1:], "_rows_before", "_sum_before")
+        .drop(*chunk, "_rows_before", "_sum_before")
     )
 
 
@@ -145,8 +102,6 @@ def sequence_and_running_total(
     keep: Column | None = None,
     base: DataFrame | None = None,
     totals: tuple[str, str] | None = None,
-    hot: Sequence | None = None,
-    hot_rows: int = HOT_ROWS,
     block_size: int = 1 << 16,
 ) -> DataFrame:
     """Number each key's rows from 1 and add a running sum of ``value_col``.
@@ -160,23 +115,9 @@ def sequence_and_running_total(
     already numbered) and ``base_total`` (the last running total), one row per key.
     ``totals``: names for the key's row count (non-NULL ids) and value sum over all
     rows, kept or not.
-    ``hot``: keys to number in chunks; by default those with more than ``hot_rows``
-    rows in ``df``. Pass the hot keys of a cheaper superset (such as the raw change
-    log) to avoid counting ``df``.
     """
     rows = df.withColumn("_keep", F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True))
-    if hot is None:
-        hot = hot_keys(df, key, hot_rows)
-    hot = [k for k in hot if k is not None]
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        parts = [
-            _ordinary(rows.where(~is_hot | F.col(key).isNull()), key, date_col, id_col, value_col, totals),
-            _chunked(rows.where(is_hot), key, date_col, id_col, value_col, totals, block_size),
-        ]
-        numbered = parts[0].unionByName(parts[1])
-    else:
-        numbered = _ordinary(rows, key, date_col, id_col, value_col, totals)
+    numbered = _chunked(rows, key, date_col, id_col, value_col, totals, block_size)
     numbered = _with_base(numbered.where(F.col("_keep")), key, base)
     out = numbered.withColumn(sequence_name, (F.col("_base_count") + F.col("_seq")).cast("bigint")).withColumn(
         total_name, _nullable_sum(F.col("_base_total"), F.col("_run")).cast(total_type)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.operators.quality import Rule, quality_report
-from martworks.operators.sequence import HOT_ROWS, hot_keys
 from martworks.plans import marts
 from martworks.session import instant, ts_lit, work_dir
 from martworks.sources import readers
@@ -37,9 +36,7 @@ class Warehouse:
         source_dir: str,
         run_ts: str | dt.datetime = RUN_TS,
         arrived_before: str | dt.datetime | None = None,
-        hot_rows: int = HOT_ROWS,
     ):
-        self.hot_rows = hot_rows
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = instant(run_ts)
@@ -95,24 +92,14 @@ class Warehouse:
     def customer_summary(self) -> DataFrame:
         return marts.customer_summary(self.order_details)
 
-    @cached_property
-    def hot_customers(self) -> list:
-        """Customers with too many order rows for one task; counted on the raw log,
-        whose counts bound those of the details from above."""
-        return hot_keys(self.order_rows, "customer_id", self.hot_rows)
-
     def facts_from(self, details: DataFrame, predicate=None, base: DataFrame | None = None) -> DataFrame:
-        """Order facts over ``details``. With hot customers the numbering reads the
-        details three times (ordinary rows, hot chunk totals, hot rows), so they are
-        first stored in the shared work folder and read back: computed once, and a
-        lost executor never recomputes the reductions behind them."""
-        if self.hot_customers:
-            stored = f"{work_dir(self.spark, 'order_details')}/order_details"
-            write_table(details, stored)
-            details = read_back(self.spark, stored, details.schema)
-        return marts.order_facts(
-            details, self.run_ts, predicate=predicate, base=base, hot_customers=self.hot_customers
-        )
+        """Order facts over ``details``. The numbering reads the details twice (chunk totals
+        and rows), so they are first stored in the shared work folder and read back:
+        computed once, and a lost executor never recomputes the reductions behind them."""
+        stored = f"{work_dir(self.spark, 'order_details')}/order_details"
+        write_table(details, stored)
+        details = read_back(self.spark, stored, details.schema)
+        return marts.order_facts(details, self.run_ts, predicate=predicate, base=base)
 
     @cached_property
     def order_facts(self) -> DataFrame:

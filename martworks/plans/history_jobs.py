@@ -97,18 +97,17 @@ def merge_customer_changes(
     changes: DataFrame,
     run_ts: str | dt.datetime,
     lookback_days: int | None = 30,
-    staging_root: str | None = None,
 ) -> DataFrame:
     """Merge a customer change log into the stored history at ``history_path``.
 
     The batch is the log's newest row per customer among changes dated within the
-    lookback; the merged history is staged and then replaces the stored one.
+    lookback; the merged history becomes the table's next version.
     Applying the same changes again leaves the history unchanged.
     """
     history = read_back(spark, history_path, CUSTOMER_VERSIONS)
     batch = H.snapshot_batch(changes, "customer_id", "signup_date", run_ts, lookback_days=lookback_days)
     merged = H.scd2_timestamp(history, batch, "customer_id", run_ts)
-    return staged_replace(spark, merged, history_path, CUSTOMER_VERSIONS, staging_root or history_path + "_staging")
+    return staged_replace(spark, merged, history_path, CUSTOMER_VERSIONS)
 
 
 def merged_customer_history(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS) -> DataFrame:

@@ -87,7 +87,8 @@ MERGED_HISTORY_CTE = """batch AS (
       loaded_at DESC NULLS LAST, name DESC NULLS LAST, email DESC NULLS LAST,
       country DESC NULLS LAST, customer_segment DESC NULLS LAST) AS rn
     FROM customer_rows WHERE signup_date >= DATE '2026-12-02') WHERE rn = 1),
-open_versions AS (SELECT customer_id, valid_from FROM customer_versions WHERE valid_to IS NULL),
+open_versions AS (SELECT customer_id, max(valid_from) AS valid_from FROM customer_versions
+  WHERE valid_to IS NULL GROUP BY customer_id),
 changed AS (
   SELECT b.*, o.customer_id IS NOT NULL AS has_open FROM batch b
   LEFT JOIN open_versions o ON o.customer_id = b.customer_id
@@ -95,10 +96,15 @@ changed AS (
 merged AS (
   SELECT v.customer_id, v.name, v.email, v.country, v.signup_date, v.customer_segment, v.updated_at,
     v.snapshot_timestamp, v.valid_from,
-    CASE WHEN v.valid_to IS NULL AND c.updated_at IS NOT NULL THEN c.updated_at ELSE v.valid_to END AS valid_to,
+    CASE WHEN v.valid_to IS NULL AND v.close_at IS NOT NULL THEN coalesce(v.newer, v.close_at) ELSE v.valid_to END
+      AS valid_to,
     v.version_updated_at
-  FROM customer_versions v
-  LEFT JOIN (SELECT customer_id, updated_at FROM changed WHERE has_open) c ON c.customer_id = v.customer_id
+  FROM (
+    SELECT h.*, c.updated_at AS close_at,
+      lag(h.valid_from) OVER (PARTITION BY h.customer_id, h.valid_to IS NULL ORDER BY h.valid_from DESC) AS newer
+    FROM customer_versions h
+    LEFT JOIN (SELECT customer_id, updated_at FROM changed WHERE has_open) c ON c.customer_id = h.customer_id) v
+  WHERE NOT coalesce(v.valid_to IS NULL AND v.close_at IS NOT NULL AND v.newer = v.valid_from, false)
   UNION ALL
   SELECT customer_id, name, email, country, signup_date, customer_segment, updated_at,
     TIMESTAMP '2027-01-01 00:00:00', updated_at, CAST(NULL AS TIMESTAMP), updated_at FROM changed)"""

@@ -247,7 +247,7 @@ def customer_summary_incremental(spark: SparkSession, source_dir: str, cutoff: s
     )
     recomputed = summaries_for(customer_rows, order_rows, touched)
     merged = stored.join(touched, "customer_id", "left_anti").unionByName(recomputed)
-    return staged_replace(spark, merged, target, stored.schema, run)
+    return staged_replace(spark, merged, target, stored.schema)
 
 
 def tier_changes(spark: SparkSession, source_dir: str, cutoff: str = BATCH_CUTOFF) -> DataFrame:

@@ -29,12 +29,13 @@ from martworks.functions.columns import (
     days_since,
     order_value_tier,
     placeholder_columns,
+    rounded_mean,
     safe_ratio,
 )
 from martworks.operators.joins import dimension_left_join, without_match
 from martworks.operators.latest import latest_per_key
 from martworks.operators.sequence import sequence_and_running_total
-from martworks.session import instant, ts_lit
+from martworks.session import ts_lit
 
 ORDER_DETAILS_COLUMNS = [
     "customer_id", "customer_name", "email", "country", "customer_segment",
@@ -191,14 +192,12 @@ def with_order_sequence(
     base: DataFrame | None = None,
     keep=None,
     totals: tuple[str, str] | None = None,
-    hot_customers: list | None = None,
 ) -> DataFrame:
     """Add order_sequence, customer_running_total and is_first_order per customer.
 
     Orders are numbered by order_date ascending (NULL last), ties by order_id. ``keep``
     numbers only the rows it selects; ``base`` continues earlier numbering;
-    ``totals`` also returns each customer's order count and revenue over all rows;
-    ``hot_customers`` lists customers too large for one task (found if not given).
+    ``totals`` also returns each customer's order count and revenue over all rows.
     """
     out = sequence_and_running_total(
         facts,
@@ -211,7 +210,6 @@ def with_order_sequence(
         keep=keep,
         base=base,
         totals=totals,
-        hot=hot_customers,
     )
     return out.withColumn("is_first_order", condition_flag(F.col("order_sequence") == 1))
 
@@ -224,7 +222,6 @@ def order_facts(
     base: DataFrame | None = None,
     vip: float = 500,
     regular: float = 200,
-    hot_customers: list | None = None,
 ) -> DataFrame:
     """Order facts with lifetime totals, per-customer sequence and running total.
 
@@ -242,14 +239,13 @@ def order_facts(
             base,
             keep=predicate,
             totals=("customer_total_orders", "customer_total_revenue"),
-            hot_customers=hot_customers,
         )
         facts = facts.withColumn(
             "customer_total_revenue", F.col("customer_total_revenue").cast("decimal(20,2)")
         ).withColumn("customer_tier", customer_tier("customer_total_revenue", vip, regular))
     else:
         facts = attach_customer_totals(details, summary)
-        facts = with_order_sequence(facts, base, keep=predicate, hot_customers=hot_customers)
+        facts = with_order_sequence(facts, base, keep=predicate)
     return facts.withColumn("last_updated_at", ts_lit(run_ts)).select(*ORDER_FACTS_COLUMNS)
 
 
@@ -283,7 +279,7 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
         F.sum(F.when(tier == LOW_VALUE, amount).otherwise(F.lit(0))).cast("decimal(20,2)").alias("low_value_revenue"),
         F.count_if(F.col("is_first_order")).alias("first_time_orders"),
         F.count_distinct("product_category").alias("distinct_categories"),
-        F.round(F.avg("customer_running_total"), 2).cast("decimal(24,2)").alias("avg_customer_lifetime_value"),
+        rounded_mean("customer_running_total").cast("decimal(24,2)").alias("avg_customer_lifetime_value"),
     )
     return grouped.withColumn(
         "revenue_per_customer",
@@ -304,11 +300,6 @@ def reaggregate_kpis(summary: DataFrame, dimensions: list[str], measures: list[s
     return summary.groupBy(*dimensions).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def run_day(run_ts: str | dt.datetime) -> dt.date:
-    """The date of a run time, used as 'today' by the date filters."""
-    return instant(run_ts).date()
-
-
 def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order_by`` a repeatable top-n (no full sort)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

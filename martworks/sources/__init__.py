@@ -26,6 +26,7 @@ from martworks.sources.writers import (
     read_back,
     replace_partitions,
     staged_replace,
+    table_path,
     write_table,
 )
 
@@ -51,5 +52,6 @@ __all__ = [
     "replace_partitions",
     "source_path",
     "staged_replace",
+    "table_path",
     "write_table",
 ]

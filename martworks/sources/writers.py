@@ -17,7 +17,6 @@ delete folders themselves: replacing contents is the writer's overwrite mode.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -64,6 +63,32 @@ def _partitioned(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame
     return df.hint("rebalance", *partition_by)
 
 
+def _versions(spark: SparkSession, target: str) -> tuple[list[str], list[str]]:
+    """Names of all versions of a table, and of the complete ones, oldest first."""
+    fs_package = spark._jvm.org.apache.hadoop.fs
+    folder = fs_package.Path(f"{target.rstrip('/')}_versions")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return [], []
+    found = sorted(s.getPath().getName() for s in fs.listStatus(folder))
+    return found, [v for v in found if fs.exists(fs_package.Path(f"{folder}/{v}/_SUCCESS"))]
+
+
+def table_path(spark: SparkSession, target: str) -> str:
+    """Where a table's contents lie: its newest complete version, or ``target`` itself.
+
+    Spark marks a version as complete in the last step of writing it, so a write that
+    stops halfway leaves the table as it was.
+    """
+    complete = _versions(spark, target)[1]
+    return f"{target.rstrip('/')}_versions/{complete[-1]}" if complete else target
+
+
+def _next_version(spark: SparkSession, target: str) -> str:
+    found = _versions(spark, target)[0]
+    return f"{target.rstrip('/')}_versions/{int(found[-1]) + 1 if found else 1:012d}"
+
+
 def write_table(
     df: DataFrame,
     target: str,
@@ -76,8 +101,12 @@ def write_table(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with partitioned_io(df.sparkSession):
-        writer.parquet(target)
+    spark = df.sparkSession
+    path = table_path(spark, target)
+    if path != target and mode == "overwrite":
+        path = _next_version(spark, target)
+    with partitioned_io(spark):
+        writer.parquet(path)
 
 
 def create_partitioned_table(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
@@ -92,7 +121,7 @@ def read_back(spark: SparkSession, target: str, schema: StructType) -> DataFrame
     declared position instead of at the end.
     """
     with partitioned_io(spark):
-        return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+        return spark.read.schema(schema).parquet(table_path(spark, target)).select(*schema.fieldNames())
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -121,7 +150,7 @@ def replace_partitions(batch: DataFrame, target: str, partition_by: Sequence[str
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(target)
+            .parquet(table_path(batch.sparkSession, target))
         )
 
 
@@ -149,9 +178,10 @@ def clear_partitions(
     """
     data_schema = StructType([f for f in schema.fields if f.name != column])
     empty = spark.createDataFrame([], data_schema)
+    path = table_path(spark, target)
     for value in values:
         empty.coalesce(1).write.mode("overwrite").parquet(
-            f"{target.rstrip('/')}/{partition_dir_name(column, value)}"
+            f"{path.rstrip('/')}/{partition_dir_name(column, value)}"
         )
 
 
@@ -160,18 +190,16 @@ def staged_replace(
     df: DataFrame,
     target: str,
     schema: StructType,
-    staging_root: str,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace ``target`` with ``df`` when ``df`` may itself read ``target``.
 
-    The new contents are written to a fresh staging folder first; the table is then
-    overwritten from that copy, whose lineage no longer touches the table. Returns the
+    The new contents become the table's next version in a folder of their own, written
+    once; readers see the earlier version until it is complete, also after an
+    interruption. Earlier versions stay until a retention job removes them. Returns the
     replaced table as read back.
     """
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    write_table(conform(df, schema), staging, partition_by)
-    write_table(read_back(spark, staging, schema), target, partition_by)
+    write_table(conform(df, schema), _next_version(spark, target), partition_by)
     return read_back(spark, target, schema)
 
 

@@ -166,7 +166,6 @@ def start_customer_history(
     landing: str,
     history_path: str,
     checkpoint: str,
-    staging_root: str,
     run_ts: str | dt.datetime,
     trigger_once: bool = True,
 ) -> StreamingQuery:
@@ -180,7 +179,7 @@ def start_customer_history(
         history = read_back(session, history_path, CUSTOMER_VERSIONS)
         changes = H.snapshot_batch(batch, "customer_id", "signup_date", run_ts)
         merged = H.scd2_timestamp(history, changes, "customer_id", run_ts)
-        staged_replace(session, merged, history_path, CUSTOMER_VERSIONS, f"{staging_root}/batch-{batch_id}")
+        staged_replace(session, merged, history_path, CUSTOMER_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)

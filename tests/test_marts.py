@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
+
+from martworks.functions.columns import rounded_mean
+from martworks.operators.sequence import sequence_and_running_total
 
 from martworks.plans import mart_jobs, mart_sql
 from tests.conftest import assert_same_rows, duck
@@ -40,31 +46,30 @@ def test_facts_types(spark, sf001):
     assert types["order_year"] == "int"
 
 
-@pytest.mark.parametrize("hot_rows", [0, 100])
-def test_facts_hot_customer_path(spark, data_dir, hot_rows):
-    """Customers above the threshold are numbered in chunks; the result must not change."""
-    from martworks.plans.context import Warehouse
-
-    w = Warehouse(spark, data_dir, hot_rows=hot_rows)
-    assert w.hot_customers, "the threshold makes at least one customer hot"
-    assert_same_rows(w.order_facts, duck(mart_sql.ORDER_FACTS, data_dir))
-
-
-def test_continued_sequence_hot_path(spark, sf001):
-    """Continuing earlier numbering gives the same rows on both paths."""
-    from pyspark.sql import functions as F
-
-    from martworks.plans import marts
-    from martworks.plans.context import Warehouse
-
-    w = Warehouse(spark, sf001)
-    base = w.order_details.groupBy("customer_id").agg(
-        F.lit(3).cast("bigint").alias("base_count"), F.lit("10.50").cast("decimal(20,2)").alias("base_total")
-    )
-    keep = F.col("order_date") >= F.lit("2026-06-01").cast("date")
-    plain = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[])
-    chunked = marts.order_facts(w.order_details, w.run_ts, predicate=keep, base=base, hot_customers=[1, 4, 7])
-    assert_same_rows(chunked, [tuple(r) for r in plain.collect()])
+def test_one_customer_with_most_rows(spark):
+    """The numbering is right for a customer that holds nearly all rows, in chunks of any size."""
+    rows = [(7 if i % 10 else i // 10, f"2026-01-{i % 3 + 1:02d}", i, Decimal(i % 5)) for i in range(600)]
+    rows += [(None, "2026-01-01", 900, Decimal(2)), (7, None, 901, None)]
+    df = spark.createDataFrame(rows, "customer_id long, order_date string, order_id long, amount decimal(10,2)")
+    df = df.withColumn("order_date", F.col("order_date").cast("date"))
+    want, seen = [], {}
+    for customer, date, order, amount in sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[2])):
+        n, total = seen.get(customer, (0, None))
+        total = total if amount is None else (total or 0) + amount
+        seen[customer] = n + 1, total
+        want.append((customer, order, n + 1, total))
+    for block in (16, 1 << 16):
+        got = sequence_and_running_total(df, "customer_id", "order_date", "order_id", "amount", block_size=block)
+        assert_same_rows(got.select("customer_id", "order_id", "order_sequence", "running_total"), want)
+
+
+def test_mean_is_rounded_once(spark):
+    """50 cents over 10,001 rows are 0.0049995 each: 0.00, not 0.005 and then 0.01."""
+    df = spark.range(10_001).select(F.when(F.col("id") < 50, 1).otherwise(0).cast("decimal(20,2)").alias("x"))
+    assert df.agg(rounded_mean("x")).first()[0] == Decimal("0.00")
+    halves = spark.createDataFrame([("a", "0.01"), ("a", "0.00"), ("b", "-0.01"), ("b", "0.00"), ("c", None)], "k string, x string")
+    got = dict(halves.groupBy("k").agg(rounded_mean(F.col("x").cast("decimal(20,2)"))).collect())
+    assert got == {"a": Decimal("0.01"), "b": Decimal("-0.01"), "c": None}
 
 
 def test_kpi_types(spark, sf001):
