@@ -28,7 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DROPOUT = 0.1
-STREAMS = 4
+STREAMS = 8
 SPACE = "▁"
 #: Ways to cut a text into units, finest first; the first that no piece crosses is used.
 CUTS = (r" *[A-Za-zÀ-ÖØ-öø-ɏ]+| *[^A-Za-zÀ-ÖØ-öø-ɏ ]+| +", r" *[^ ]+| +")
