@@ -116,7 +116,7 @@ def merged_customer_history(spark: SparkSession, source_dir: str, run_ts: str =
     run = new_run_dir(spark, "customer_history_merge")
     target = f"{run}/customer_history"
     write_table(w.customer_versions, target)
-    return merge_customer_changes(spark, target, w.customer_rows, run_ts, 30, run)
+    return merge_customer_changes(spark, target, w.customer_rows, run_ts, 30)
 
 
 def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
