@@ -14,6 +14,9 @@ are then repaired independently.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate, chain, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -127,37 +130,51 @@ def format_chats(turns: DataFrame) -> DataFrame:
     spread = stored(spread.select("*", F.xxhash64("text").alias("mark"), F.spark_partition_id().alias("part")), "chat-turns")
     order = ["turn", "role", "mark", "tie"]
 
-    def ordered(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(order, na_position="first", kind="stable")
-
-    def measured(key, rows: pd.DataFrame) -> pd.DataFrame:
-        seen = [role_number(r) for r in ordered(rows).role]
-        table = [c for entry in STATES for c in costs_from(seen, entry)]
-        return pd.DataFrame({"chat": [key[0]], "part": [key[1]], "turns": [len(seen)], "costs": [table]})
-
-    def routed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("part")
-        states = route(rows.costs.tolist())
-        return pd.DataFrame({
-            "chat": rows.chat, "part": rows.part, "before": rows.turns.cumsum() - rows.turns,
-            "entry": [e for e, _ in states], "leave": [s for _, s in states], "last": [False] * (len(rows) - 1) + [True],
-        })
+    def fragments(rows: pd.DataFrame) -> list[list[dict]]:
+        """The turns of each conversation in a range, in order."""
+        found = defaultdict(list)
+        for row in rows.sort_values(order, na_position="first", kind="stable").to_dict("records"):
+            found[row["chat"]["conv_id"]].append(row)
+        return list(found.values())
+
+    def measured(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for turns in fragments(rows):
+            seen = [role_number(t["role"]) for t in turns]
+            out.append((turns[0]["chat"], turns[0]["part"], len(seen), [c for entry in STATES for c in costs_from(seen, entry)]))
+        return pd.DataFrame(out, columns=["chat", "part", "turns", "costs"])
+
+    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Conversations come one after another, each with its fragments in order."""
+        names, out = ["chat", "part", "before", "entry", "leave", "last"], []
+        rows = chain.from_iterable(batch.to_dict("records") for batch in batches)
+        for _, parts in groupby(rows, key=lambda r: r["chat"]["conv_id"]):
+            parts = list(parts)
+            before = accumulate((p["turns"] for p in parts), initial=0)
+            states = route([p["costs"] for p in parts])
+            out += [(p["chat"], p["part"], n, *s, p is parts[-1]) for p, n, s in zip(parts, before, states)]
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=names)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     def repaired(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = ordered(rows)
-        entry, leave, last, before = (rows[c].iloc[0] for c in ("entry", "leave", "last", "before"))
-        steps = repair([role_number(r) for r in rows.role], int(entry), int(leave))
-        return pd.DataFrame({
-            "chat": rows.chat, "position": range(int(before), int(before) + len(rows)), "turn": rows.turn.astype("Int64"),
-            "role": [ROLES[s[0]] for s in steps], "action": [s[1] for s in steps],
-            "rendered": render(rows.text.tolist(), steps, int(entry), bool(last)),
-        })
+        out = []
+        for turns in fragments(rows):
+            entry, leave, last, before = (turns[0][c] for c in ("entry", "leave", "last", "before"))
+            steps = repair([role_number(t["role"]) for t in turns], entry, leave)
+            pieces = render([t["text"] for t in turns], steps, entry, last)
+            out += [(t["chat"], before + i, t["turn"], ROLES[s[0]], s[1], p) for i, (t, s, p) in enumerate(zip(turns, steps, pieces))]
+        done = pd.DataFrame(out, columns=["chat", "position", "turn", "role", "action", "rendered"])
+        return done.astype({"turn": "Int64"})
 
     chat = spread.schema["chat"].dataType.simpleString()
-    costs = spread.drop("text").groupBy("chat", "part").applyInPandas(measured, f"chat {chat}, part int, turns long, costs array<double>")
+    costs = spread.drop("text").groupBy("part").applyInPandas(measured, f"chat {chat}, part int, turns long, costs array<double>")
     # A conversation has at most one row here per range of the table.
-    states = costs.groupBy("chat").applyInPandas(routed, f"chat {chat}, part int, before long, entry int, leave int, last boolean")
-    done = spread.join(stored(states, "chat-states"), ["chat", "part"]).groupBy("chat", "part").applyInPandas(
+    costs = costs.repartition("chat").sortWithinPartitions("chat", "part")
+    states = costs.mapInPandas(routed, f"chat {chat}, part int, before long, entry int, leave int, last boolean")
+    done = spread.join(stored(states, "chat-states"), ["chat", "part"]).groupBy("part").applyInPandas(
         repaired, f"chat {chat}, position long, turn long, role string, action string, rendered string"
     )
     return done.select("chat.conv_id", "position", "turn", "role", "action", "rendered")
