@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martworks.functions.columns import midnight
 from martworks.operators import history as H
@@ -91,23 +92,36 @@ def customer_history(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS)
     return table
 
 
-def merge_customer_changes(
+def merge_changes(
     spark: SparkSession,
     history_path: str,
     changes: DataFrame,
+    key: str,
+    date_column: str,
+    schema: StructType,
     run_ts: str | dt.datetime,
     lookback_days: int | None = 30,
 ) -> DataFrame:
-    """Merge a customer change log into the stored history at ``history_path``.
+    """Merge a change log into the stored history at ``history_path``.
 
-    The batch is the log's newest row per customer among changes dated within the
-    lookback; the merged history becomes the table's next version.
-    Applying the same changes again leaves the history unchanged.
+    The batch is the log's newest row per key among changes dated within the lookback;
+    the merged history becomes the table's next version. Applying the same changes
+    again leaves the history unchanged.
     """
-    history = read_back(spark, history_path, CUSTOMER_VERSIONS)
-    batch = H.snapshot_batch(changes, "customer_id", "signup_date", run_ts, lookback_days=lookback_days)
-    merged = H.scd2_timestamp(history, batch, "customer_id", run_ts)
-    return staged_replace(spark, merged, history_path, CUSTOMER_VERSIONS)
+    history = read_back(spark, history_path, schema)
+    batch = H.snapshot_batch(changes, key, date_column, run_ts, lookback_days=lookback_days)
+    return staged_replace(spark, H.scd2_timestamp(history, batch, key, run_ts), history_path, schema)
+
+
+def merge_customer_changes(
+    spark: SparkSession,
+    history_path: str,
+    changes: DataFrame,
+    run_ts: str | dt.datetime,
+    lookback_days: int | None = 30,
+) -> DataFrame:
+    """Merge a customer change log into the stored customer history."""
+    return merge_changes(spark, history_path, changes, "customer_id", "signup_date", CUSTOMER_VERSIONS, run_ts, lookback_days)
 
 
 def merged_customer_history(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS) -> DataFrame:
