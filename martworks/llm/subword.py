@@ -35,7 +35,7 @@ CUTS = (r" *[A-Za-zÀ-ÖØ-öø-ɏ]+| *[^A-Za-zÀ-ÖØ-öø-ɏ ]+| +", r" *[^ ]+
 #: Longer units run an agenda of their own.
 MAX_WIDTH = 48
 #: Characters encoded together, to bound memory.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 NONE = np.int32(2**31 - 1)
 
 
@@ -265,13 +265,16 @@ def decode(ids: Column, pieces: Pieces) -> Column:
 
     @F.arrow_udf("string")
     def sentencepiece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = pieces.texts
+        spelled = pa.array(pieces.texts, pa.large_binary())
+
+        def text(ids: pa.Array) -> str:
+            """The pieces lie one after another in the array's data, up to its last offset."""
+            _, ends, data = spelled.take(ids).buffers()
+            return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]], "utf-8", "replace")[1:] if len(ids) else ""
+
         for batch in batches:
             ends, values = batch.offsets.to_pylist(), batch.values
-            texts = (
-                b"".join([spelled[i] for i in values[a:b].to_pylist()])[1:].decode(errors="replace")
-                for a, b in zip(ends, ends[1:])
-            )
-            yield pa.array([None if null else t for null, t in zip(batch.is_null().to_pylist(), texts)], pa.string())
+            nulls = batch.is_null().to_pylist()
+            yield pa.array([None if null else text(values[a:b]) for null, a, b in zip(nulls, ends, ends[1:])], pa.string())
 
     return sentencepiece_text(ids)
