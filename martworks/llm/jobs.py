@@ -53,12 +53,8 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns: doc_id, piece_ids, n_pieces, lossless (whether the ids decode to the text).
     """
     pieces = subword.load_pieces()
-    docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("piece_ids", subword.encode(F.col("text"), pieces))
-    return encoded.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-        subword.decode(F.col("piece_ids"), pieces).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = table(spark, source_dir, "documents").select("doc_id", subword.encode_checked(F.col("text"), pieces).alias("e"))
+    return encoded.select("doc_id", "e.piece_ids", F.size("e.piece_ids").alias("n_pieces"), "e.lossless")
 
 
 def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -242,6 +243,24 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
     yield part
 
 
+def _encoded(texts: pa.Array, pieces: Pieces, seed: int, dropout: float) -> pa.ListArray:
+    done = [encode_texts(part, seed, dropout, pieces) for part in _chunks(texts.fill_null("").to_pylist())]
+    sizes = np.concatenate([s for _, s in done])
+    ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+    mask = texts.is_null() if texts.null_count else None
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([i for i, _ in done]), pa.int32()), mask=mask)
+
+
+def _decoded(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    def text(ids: pa.Array) -> str:
+        """The pieces lie one after another in the array's data, up to its last offset."""
+        _, ends, data = spelled.take(ids).buffers()
+        return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]], "utf-8", "replace")[1:] if len(ids) else ""
+
+    ends, values, nulls = ids.offsets.to_pylist(), ids.values, ids.is_null().to_pylist()
+    return pa.array([None if null else text(values[a:b]) for null, a, b in zip(nulls, ends, ends[1:])], pa.string())
+
+
 def encode(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT) -> Column:
     """Piece ids of whole texts; a NULL text stays NULL and an empty one has no pieces.
 
@@ -251,11 +270,7 @@ def encode(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT
     @F.arrow_udf("array<int>")
     def sentencepiece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            done = [encode_texts(part, seed, dropout, pieces) for part in _chunks(batch.fill_null("").to_pylist())]
-            sizes = np.concatenate([s for _, s in done])
-            ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-            mask = batch.is_null() if batch.null_count else None
-            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate([i for i, _ in done]), pa.int32()), mask=mask)
+            yield _encoded(batch, pieces, seed, dropout)
 
     return sentencepiece_ids(text)
 
@@ -266,15 +281,25 @@ def decode(ids: Column, pieces: Pieces) -> Column:
     @F.arrow_udf("string")
     def sentencepiece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = pa.array(pieces.texts, pa.large_binary())
+        for batch in batches:
+            yield _decoded(batch, spelled)
 
-        def text(ids: pa.Array) -> str:
-            """The pieces lie one after another in the array's data, up to its last offset."""
-            _, ends, data = spelled.take(ids).buffers()
-            return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]], "utf-8", "replace")[1:] if len(ids) else ""
+    return sentencepiece_text(ids)
 
+
+def encode_checked(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT) -> Column:
+    """A struct of ``piece_ids``, as ``encode`` gives them, and ``lossless``: whether they decode to the text.
+
+    Both steps share a Python worker, which halves the workers an executor runs.
+    """
+
+    @F.arrow_udf("piece_ids array<int>, lossless boolean")
+    def sentencepiece_checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelled = pa.array(pieces.texts, pa.large_binary())
         for batch in batches:
-            ends, values = batch.offsets.to_pylist(), batch.values
-            nulls = batch.is_null().to_pylist()
-            yield pa.array([None if null else text(values[a:b]) for null, a, b in zip(nulls, ends, ends[1:])], pa.string())
+            ids = _encoded(batch, pieces, seed, dropout)
+            # A NULL text has NULL ids, which decode to NULL again.
+            same = pc.equal(_decoded(ids, spelled), batch.cast(pa.string())).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "lossless"])
 
-    return sentencepiece_text(ids)
+    return sentencepiece_checked(text)
