@@ -8,7 +8,6 @@ of each as Parquet and hands it to the next. All but the last return the columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martworks.llm import exact_dedup, jobs, mixing, simhash, subword, toxicity
 from martworks.llm.rows import stored, table
@@ -38,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, piece_ids and lossless: whether the ids decode to the text."""
     pieces = subword.load_pieces()
-    encoded = docs.select("doc_id", "source", "text", subword.encode(docs["text"], pieces).alias("piece_ids"))
-    lossless = subword.decode(F.col("piece_ids"), pieces).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "source", "piece_ids", lossless.alias("lossless"))
+    encoded = docs.select("doc_id", "source", subword.encode_checked(docs["text"], pieces).alias("e"))
+    return encoded.select("doc_id", "source", "e.piece_ids", "e.lossless")
 
 
 STAGES = [
