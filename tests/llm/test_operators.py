@@ -174,6 +174,8 @@ def test_sentencepiece_round_trip(rows, docs):
         assert all(r.back == r.text for r in got)
         mine = {r.text: r.ids for r in got}
         assert found.setdefault((seed, dropout), mine) == mine, "a rerun gives the same pieces"
+    checked = docs.select("text", subword.encode_checked(F.col("text"), pieces, 1, 0.2).alias("e")).collect()
+    assert all(r.e.lossless and r.e.piece_ids == found[1, 0.2][r.text] for r in checked)
     assert all(model.encode(t) == ids for t, ids in found[0, 0.0].items() if t and "▁" not in t)
     assert len({str(found[k]["an ordinary sentence with several longer words in it"]) for k in found}) == 3, "seeds give different pieces"
 
