@@ -35,7 +35,7 @@ SPACE = "▁"
 CUTS = (r" *[A-Za-zÀ-ÖØ-öø-ɏ]+| *[^A-Za-zÀ-ÖØ-öø-ɏ ]+| +", r" *[^ ]+| +")
 #: Longer units run an agenda of their own.
 MAX_WIDTH = 48
-#: Characters encoded together, to bound memory.
+#: Bytes of text encoded together, to bound memory.
 CHUNK = 1_000_000
 NONE = np.int32(2**31 - 1)
 
@@ -232,23 +232,19 @@ def encode_texts(texts: list[str], seed: int, dropout: float, pieces: Pieces) ->
     return ids, ends[upto] - ends[upto - counts]
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > CHUNK:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    yield part
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches' texts in runs of about ``CHUNK`` bytes; a longer text has a run of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // CHUNK)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def _encoded(texts: pa.Array, pieces: Pieces, seed: int, dropout: float) -> pa.ListArray:
-    done = [encode_texts(part, seed, dropout, pieces) for part in _chunks(texts.fill_null("").to_pylist())]
-    sizes = np.concatenate([s for _, s in done])
+    ids, sizes = encode_texts(texts.fill_null("").to_pylist(), seed, dropout, pieces)
     ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-    mask = texts.is_null() if texts.null_count else None
-    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([i for i, _ in done]), pa.int32()), mask=mask)
+    return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=texts.is_null() if texts.null_count else None)
 
 
 def _decoded(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
@@ -269,8 +265,8 @@ def encode(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT
 
     @F.arrow_udf("array<int>")
     def sentencepiece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield _encoded(batch, pieces, seed, dropout)
+        for texts in _slices(batches):
+            yield _encoded(texts, pieces, seed, dropout)
 
     return sentencepiece_ids(text)
 
@@ -296,10 +292,10 @@ def encode_checked(text: Column, pieces: Pieces, seed: int = 0, dropout: float =
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
     def sentencepiece_checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = pa.array(pieces.texts, pa.large_binary())
-        for batch in batches:
-            ids = _encoded(batch, pieces, seed, dropout)
+        for texts in _slices(batches):
+            ids = _encoded(texts, pieces, seed, dropout)
             # A NULL text has NULL ids, which decode to NULL again.
-            same = pc.equal(_decoded(ids, spelled), batch.cast(pa.string())).fill_null(True)
+            same = pc.equal(_decoded(ids, spelled), texts.cast(pa.string())).fill_null(True)
             yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "lossless"])
 
     return sentencepiece_checked(text)
