@@ -4,6 +4,8 @@
   incremental lookback and so never reached an incremental fact load.
 * ``customer_cohort_retention`` - per first-order month, how many customers ordered
   again in each later month.
+* ``monthly_revenue_restatement`` - each month's orders and revenue as known when the
+  month closed, and as known now.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import midnight
+from martworks.operators.latest import latest_per_key
 from martworks.plans.context import Warehouse
 from martworks.sources import readers
 
@@ -50,3 +54,49 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return counts.join(sizes, "cohort_month").select(
         "cohort_month", "months_since_first", "customers", "cohort_customers"
     )
+
+
+def details_at_close(customer_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Orders in the month they were dated in when that month closed.
+
+    Every month has another closing time, so all are found in one pass: the newest row
+    of an order in a month, among those that arrived before its close, counts unless a
+    row with a date after the month had arrived by then too. The customer must have
+    been known by then.
+    """
+    rows = order_rows.where(F.col("order_date").isNotNull())
+    rows = rows.withColumn("close", midnight(F.add_months(F.trunc("order_date", "month"), 1)))
+    newest = latest_per_key(rows.where("loaded_at < close"), ["order_id", "close"], ["order_date", "loaded_at"])
+    # Only rows that arrived before their own month began can count for an earlier close.
+    ahead = rows.where(F.col("loaded_at") < midnight(F.trunc("order_date", "month"))).select(
+        "order_id", midnight("order_date").alias("later"), F.col("loaded_at").alias("known_at")
+    )
+    moved = (newest["order_id"] == ahead["order_id"]) & (ahead["later"] >= newest["close"]) & (ahead["known_at"] < newest["close"])
+    customers = customer_rows.groupBy("customer_id").agg(F.min("loaded_at").alias("first_known"))
+    return newest.join(ahead, moved, "left_anti").join(customers, "customer_id").where("first_known < close")
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue of each month at its close and now, and the change in revenue."""
+    w = Warehouse(spark, source_dir)
+
+    def monthly(orders: DataFrame, suffix: str) -> DataFrame:
+        month = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
+        return orders.where(F.col("order_date").isNotNull()).groupBy(*month).agg(
+            F.count(F.lit(1)).alias(f"orders_{suffix}"), F.sum("amount").alias(f"revenue_{suffix}")
+        )
+
+    both = monthly(details_at_close(w.customer_rows, w.order_rows), "at_close").join(
+        monthly(w.order_details, "now"), ["order_year", "order_month"], "full_outer"
+    )
+    known = both.select(
+        "order_year",
+        "order_month",
+        *[
+            F.coalesce(f"{measure}_{suffix}", F.lit(0)).cast(kind).alias(f"{measure}_{suffix}")
+            for suffix in ("at_close", "now")
+            for measure, kind in (("orders", "long"), ("revenue", "decimal(20,2)"))
+        ],
+    )
+    change = (F.col("revenue_now") - F.col("revenue_at_close")).cast("decimal(20,2)")
+    return known.withColumn("revenue_change", change)

@@ -21,8 +21,28 @@ SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEG
 FROM active a JOIN first f ON f.customer_id = a.customer_id JOIN sizes s ON s.cohort_month = f.cohort_month
 GROUP BY ALL"""
 
+MONTHLY_REVENUE_RESTATEMENT = f"""{BASE},
+{details_cte()},
+closes AS (SELECT month, month + INTERVAL 1 MONTH AS close FROM (
+  SELECT DISTINCT date_trunc('month', order_date) AS month FROM order_rows WHERE order_date IS NOT NULL)),
+known AS (SELECT month, close, o.*, row_number() OVER (PARTITION BY close, order_id ORDER BY order_date DESC NULLS LAST,
+    loaded_at DESC, customer_id DESC NULLS LAST, amount DESC NULLS LAST) AS n
+  FROM closes JOIN order_rows o ON o.loaded_at < close),
+at_close AS (SELECT month, count(*) AS orders, coalesce(sum(amount), 0) AS revenue FROM known k
+  WHERE n = 1 AND date_trunc('month', order_date) = month
+    AND EXISTS (SELECT 1 FROM customer_rows c WHERE c.customer_id = k.customer_id AND c.loaded_at < k.close)
+  GROUP BY month),
+now AS (SELECT date_trunc('month', order_date) AS month, count(*) AS orders, coalesce(sum(amount), 0) AS revenue
+  FROM order_details WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT CAST(year(month) AS INTEGER) AS order_year, CAST(month(month) AS INTEGER) AS order_month,
+  coalesce(a.orders, 0) AS orders_at_close, coalesce(a.revenue, 0) AS revenue_at_close,
+  coalesce(n.orders, 0) AS orders_now, coalesce(n.revenue, 0) AS revenue_now,
+  coalesce(n.revenue, 0) - coalesce(a.revenue, 0) AS revenue_change
+FROM at_close a FULL JOIN now n USING (month)"""
+
 #: Query name -> reference SQL.
 QUERIES = {
     "late_row_impact": LATE_ROW_IMPACT,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT,
 }

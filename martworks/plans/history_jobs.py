@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from martworks.functions.columns import midnight
 from martworks.operators import history as H
 from martworks.operators.quality import Rule
 from martworks.plans.context import RUN_TS, Warehouse, check_and_record, new_run_dir, store
+from martworks.session import instant
 from martworks.sources import readers
 from martworks.sources.schemas import CUSTOMER_VERSIONS, ORDER_VERSIONS
 from martworks.sources.writers import read_back, staged_replace, write_table
@@ -92,6 +93,13 @@ def customer_history(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS)
     return table
 
 
+def first_order_history(order_rows: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+    """The order history after its first snapshot run."""
+    batch = H.snapshot_batch(order_rows, "order_id", "order_date", run_ts)
+    first = H.scd2_timestamp(empty_history(order_rows.sparkSession, ORDER_VERSIONS), batch, "order_id", run_ts)
+    return first.select(*ORDER_VERSIONS.fieldNames())
+
+
 def merge_changes(
     spark: SparkSession,
     history_path: str,
@@ -163,6 +171,17 @@ def order_history_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_history_merge(
+    spark: SparkSession, source_dir: str, first_run: str = "2026-12-01 00:00:00", run_ts: str = RUN_TS
+) -> DataFrame:
+    """The order history after a first snapshot and a merge of the last thirty days of changes."""
+    target = f"{new_run_dir(spark, 'order_history_merge')}/order_history"
+    earlier = Warehouse(spark, source_dir, first_run, arrived_before=first_run).order_rows
+    write_table(first_order_history(earlier, first_run), target)
+    rows = readers.order_rows(spark, source_dir)
+    return merge_changes(spark, target, rows, "order_id", "order_date", ORDER_VERSIONS, run_ts)
+
+
 def analyse_versions(spark: SparkSession, history: DataFrame, run_ts: str, job: str) -> DataFrame:
     """Store the version analysis as a table and read it back in key order."""
     analysis = H.version_analysis(history, run_ts)
@@ -252,3 +271,32 @@ def revenue_by_segment_as_of_order(spark: SparkSession, source_dir: str) -> Data
 def order_status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sequence of statuses each order went through in the change log."""
     return H.status_paths(readers.order_rows(spark, source_dir))
+
+
+def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each segment's share of a month's revenue, by the segment customers had when ordering."""
+    month = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
+    groups = orders_with_customer_as_of(spark, source_dir).groupBy(*month, "customer_segment").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy("order_year", "order_month")).cast("double")
+    return groups.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), total))
+
+
+def order_status_durations(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Days that each order spent in each status, and whether it has that status now.
+
+    A status lasts from its row's order date to that of the order's next row, the last
+    one to the run date. Time before the first known date doesn't count.
+    """
+    rows = readers.order_rows(spark, source_dir).select("order_id", "order_date", "loaded_at", "order_status").distinct()
+    following = Window.partitionBy("order_id").orderBy("order_date", "loaded_at", "order_status")
+    periods = rows.select(
+        "order_id",
+        "order_status",
+        F.datediff(F.lead("order_date", 1, instant(run_ts).date()).over(following), "order_date").alias("days"),
+        F.lead(F.lit(True)).over(following).isNull().alias("is_last"),
+    )
+    return periods.groupBy("order_id", "order_status").agg(
+        F.sum("days").alias("days"), F.max("is_last").alias("is_current")
+    )

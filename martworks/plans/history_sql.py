@@ -203,6 +203,35 @@ ORDER_HISTORY = replay_sql("order_rows", "order_id", "order_date", ORDER_ATTRS)
 
 ORDER_HISTORY_CHECK = replay_sql("order_rows", "order_id", "order_date", ORDER_ATTRS, ["order_status", "amount"])
 
+ORDER_HISTORY_MERGE = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY part, order_id ORDER BY order_date DESC NULLS LAST, loaded_at DESC,
+    customer_id DESC NULLS LAST, amount DESC NULLS LAST, product_category DESC NULLS LAST, order_status DESC NULLS LAST) AS n
+  FROM (SELECT 'first' AS part, * FROM order_rows WHERE loaded_at < TIMESTAMP '2026-12-01'
+    UNION ALL SELECT 'batch', * FROM order_rows WHERE order_date >= DATE '2026-12-02')),
+a AS (SELECT * FROM ranked WHERE part = 'first' AND n = 1),
+b AS (SELECT b.* FROM ranked b LEFT JOIN a ON a.order_id = b.order_id
+  WHERE b.part = 'batch' AND b.n = 1 AND (a.order_id IS NULL OR b.order_date > a.order_date))
+SELECT a.order_id, a.customer_id, a.order_date, a.amount, a.product_category, a.order_status,
+  CAST(a.order_date AS TIMESTAMP), TIMESTAMP '2026-12-01', CAST(a.order_date AS TIMESTAMP),
+  CAST(b.order_date AS TIMESTAMP), CAST(a.order_date AS TIMESTAMP)
+FROM a LEFT JOIN b ON a.order_id = b.order_id
+UNION ALL
+SELECT order_id, customer_id, order_date, amount, product_category, order_status,
+  CAST(order_date AS TIMESTAMP), TIMESTAMP '2027-01-01', CAST(order_date AS TIMESTAMP), NULL, CAST(order_date AS TIMESTAMP)
+FROM b"""
+
+SEGMENT_REVENUE_SHARE = f"""WITH {AS_OF_CTE},
+months AS (SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+  customer_segment, count(*) AS orders, sum(amount) AS revenue FROM as_of GROUP BY ALL)
+SELECT *, CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY order_year, order_month) AS DOUBLE), 0)
+FROM months"""
+
+ORDER_STATUS_DURATIONS = """WITH o AS (
+  SELECT *, lead(order_date, 1, DATE '2027-01-01') OVER w - order_date AS lasted, lead(1) OVER w IS NULL AS is_last
+  FROM (SELECT DISTINCT * FROM order_rows)
+  WINDOW w AS (PARTITION BY order_id ORDER BY order_date NULLS FIRST, loaded_at, order_status NULLS FIRST))
+SELECT order_id, order_status, sum(lasted) AS days, bool_or(is_last) AS is_current FROM o GROUP BY ALL"""
+
 #: Query name -> reference SQL.
 QUERIES = {
     "customer_history": CUSTOMER_HISTORY,
@@ -222,4 +251,7 @@ QUERIES = {
     "orders_with_customer_as_of": ORDERS_WITH_CUSTOMER_AS_OF,
     "revenue_by_segment_as_of_order": REVENUE_BY_SEGMENT_AS_OF_ORDER,
     "order_status_paths": ORDER_STATUS_PATHS,
+    "order_history_merge": ORDER_HISTORY_MERGE,
+    "segment_revenue_share": SEGMENT_REVENUE_SHARE,
+    "order_status_durations": ORDER_STATUS_DURATIONS,
 }

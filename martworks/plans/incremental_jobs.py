@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.filters import filter_lookback
+from martworks.functions.filters import filter_lookback, filter_since
 from martworks.operators.latest import latest_per_key
 from martworks.plans import marts
 from martworks.plans.context import BATCH_CUTOFF, RUN_TS, Warehouse, new_run_dir, store
@@ -58,7 +58,9 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     try:
         spark.read.parquet(target)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -82,11 +84,21 @@ def incremental_append(
     return rows
 
 
-def _fact_run(spark: SparkSession, source_dir: str, run_ts: str, target: str, arrived_before=None, base=None, lookback_days: int = 7):
+def _fact_run(
+    spark: SparkSession,
+    source_dir: str,
+    run_ts: str,
+    target: str,
+    arrived_before: str | None = None,
+    lookback_days: int = 7,
+    start_date: str | dt.date | None = None,
+) -> DataFrame:
+    """Load facts into ``target``: orders from ``start_date`` on, or by default within the lookback."""
     w = Warehouse(spark, source_dir, run_ts, arrived_before=arrived_before)
-    predicate = filter_lookback("order_date", w.today, lookback_days)
+    recent = filter_lookback("order_date", w.today, lookback_days)
+    predicate = recent if start_date is None else filter_since("order_date", start_date)
     return incremental_append(
-        spark, lambda p: w.facts_from(w.order_details, predicate=p, base=base), target, predicate, FACTS_PARTITIONS
+        spark, lambda p: w.facts_from(w.order_details, predicate=p), target, predicate, FACTS_PARTITIONS
     )
 
 
@@ -96,15 +108,64 @@ def _first_run(spark: SparkSession, source_dir: str, run_ts: str, target: str) -
 
 
 def order_facts_incremental(
-    spark: SparkSession, source_dir: str, first_run: str = BATCH_CUTOFF, second_run: str = RUN_TS
+    spark: SparkSession,
+    source_dir: str,
+    first_run: str = BATCH_CUTOFF,
+    second_run: str = RUN_TS,
+    start_date: str | dt.date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """A full build, then one incremental run appending the seven-day lookback."""
-    target = f"{new_run_dir(spark, 'order_facts_incremental')}/order_facts"
+    """A full build, then one incremental run that appends the seven-day lookback, or
+    all orders dated from ``start_date`` on. ``target`` is the table to load."""
+    target = target or f"{new_run_dir(spark, 'order_facts_incremental')}/order_facts"
     first = _first_run(spark, source_dir, first_run, target)
-    _fact_run(spark, source_dir, second_run, target)
+    _fact_run(spark, source_dir, second_run, target, start_date=start_date)
     return _read_facts(spark, target, first.schema)
 
 
+def order_facts_backfill(spark: SparkSession, source_dir: str, start_date: str | dt.date = BATCH_CUTOFF[:10]) -> DataFrame:
+    """The fact table after a first run and a later one that loads all orders from
+    ``start_date`` on, as after missed runs. Orders that were already loaded repeat."""
+    return order_facts_incremental(spark, source_dir, start_date=start_date)
+
+
+#: Columns in which a loaded fact must agree with the order's newest state.
+RECONCILED = ["order_date", "customer_id", "amount", "product_category", "order_status"]
+
+
+def reconcile_facts(loaded: DataFrame, current: DataFrame) -> DataFrame:
+    """Orders that ``loaded`` misses, shouldn't have, repeats or holds in an old state.
+
+    ``current`` has one row per order. One row comes back for each order in dispute,
+    with its first issue, the number of loaded rows and both revenues.
+    """
+    money = "decimal(20,2)"
+    per_order = loaded.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.sum("amount").cast(money).alias("loaded_revenue"),
+        F.max(F.struct(*RECONCILED)).alias("loaded_state"),
+    )
+    current = current.select("order_id", F.col("amount").cast(money).alias("full_revenue"), F.struct(*RECONCILED).alias("state"))
+    issue = (
+        F.when(F.col("loaded_rows").isNull(), "missing")
+        .when(F.col("state").isNull(), "unexpected")
+        .when(F.col("loaded_rows") > 1, "repeated")
+        .when(~F.col("state").eqNullSafe(F.col("loaded_state")), "stale")
+    )
+    return per_order.join(current, "order_id", "full_outer").withColumn("issue", issue).where("issue is not null").select(
+        "order_id",
+        "issue",
+        F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
+        *[F.coalesce(c, F.lit(0)).cast(money).alias(c) for c in ("loaded_revenue", "full_revenue")],
+    )
+
+
+def order_facts_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the backfilled fact table disagrees with a full build. The compared columns
+    of a full build are those of the order details, so its windows needn't run."""
+    return reconcile_facts(order_facts_backfill(spark, source_dir), Warehouse(spark, source_dir).order_details)
+
+
 def continuation_base(facts: DataFrame) -> DataFrame:
     """Per customer: rows already numbered and the running total of the last one."""
     return facts.groupBy("customer_id").agg(

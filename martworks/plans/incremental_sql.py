@@ -187,6 +187,33 @@ APPEND_EVOLVING_ORDERS = f"""SELECT order_id, customer_id, order_date, CAST(amou
   CASE WHEN loaded_at >= TIMESTAMP '{CUTOFF}' THEN loaded_at END AS loaded_at
 FROM order_rows"""
 
+BACKFILL_CTES = "WITH " + facts_ctes("a_", CUTOFF, CUTOFF) + ",\n" + facts_ctes("b_", None, RUN, CUTOFF[:10])
+
+ORDER_FACTS_BACKFILL = f"{BACKFILL_CTES}\n{facts_select('a_')}\nUNION ALL\n{facts_select('b_')}"
+
+ORDER_FACTS_RECONCILIATION = f"""{BACKFILL_CTES},
+loaded AS (SELECT * FROM a_order_facts UNION ALL SELECT * FROM b_order_facts),
+counts AS (SELECT order_id, count(*) AS loaded_rows, coalesce(sum(amount), 0) AS loaded_revenue FROM loaded GROUP BY order_id),
+issues AS (SELECT order_id, CASE WHEN c.order_id IS NULL THEN 'missing' WHEN d.order_id IS NULL THEN 'unexpected'
+    WHEN loaded_rows > 1 THEN 'repeated'
+    WHEN NOT EXISTS (SELECT 1 FROM loaded l WHERE l.order_id = d.order_id AND l.order_date IS NOT DISTINCT FROM d.order_date
+      AND l.customer_id = d.customer_id AND l.amount IS NOT DISTINCT FROM d.amount
+      AND l.product_category IS NOT DISTINCT FROM d.product_category AND l.order_status IS NOT DISTINCT FROM d.order_status)
+    THEN 'stale' END AS issue,
+    coalesce(loaded_rows, 0) AS loaded_rows, coalesce(loaded_revenue, 0) AS loaded_revenue, coalesce(d.amount, 0) AS full_revenue
+  FROM counts c FULL JOIN b_order_details d USING (order_id))
+SELECT * FROM issues WHERE issue IS NOT NULL"""
+
+CONFORM_ORDER_VALUES = """WITH spelled AS (SELECT *, trim(regexp_replace(replace(lower(order_status), '&amp;', '&'), '\\s+', ' ', 'g')) AS s,
+  trim(regexp_replace(replace(lower(product_category), '&amp;', '&'), '\\s+', ' ', 'g')) AS c FROM order_rows),
+fixed AS (SELECT *, CASE s WHEN 'completed' THEN 'Completed' WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+    WHEN 'delivered' THEN 'Delivered' WHEN 'returned' THEN 'Returned' ELSE order_status END AS new_status,
+  CASE c WHEN 'electronics' THEN 'Electronics' WHEN 'books' THEN 'Books' WHEN 'clothing' THEN 'Clothing'
+    WHEN 'home & garden' THEN 'Home & Garden' ELSE product_category END AS new_category FROM spelled)
+SELECT order_id, customer_id, order_date, amount, new_category AS product_category, new_status AS order_status, loaded_at,
+  new_status IS DISTINCT FROM order_status OR new_category IS DISTINCT FROM product_category AS repaired
+FROM fixed"""
+
 #: Query name -> reference SQL.
 QUERIES = {
     "order_facts_incremental": ORDER_FACTS_INCREMENTAL,
@@ -198,6 +225,9 @@ QUERIES = {
     "kpis_by_country_segment": KPIS_BY_COUNTRY_SEGMENT,
     "customer_summary_incremental": CUSTOMER_SUMMARY_INCREMENTAL,
     "tier_changes": TIER_CHANGES,
+    "order_facts_backfill": ORDER_FACTS_BACKFILL,
+    "order_facts_reconciliation": ORDER_FACTS_RECONCILIATION,
+    "conform_order_values": CONFORM_ORDER_VALUES,
     "load_customer_table": LOAD_CUSTOMER_TABLE,
     "load_order_table": LOAD_ORDER_TABLE,
     "append_order_batch": APPEND_ORDER_BATCH,

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martworks.operators.quality import Rule
 from martworks.plans import marts
 from martworks.plans.context import Warehouse, check_and_record, new_run_dir, store
+from martworks.plans.incremental_jobs import FACTS_PARTITIONS, order_facts_incremental
 from martworks.sources import readers
-from martworks.sources.writers import publish_view
+from martworks.sources.writers import publish_view, staged_replace
 
 #: Declared tests of the normalized join: its key is never NULL, and a fixed row
 #: count that the demo data was meant to give (it fails on real data, as recorded).
@@ -79,14 +80,17 @@ def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_order_facts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the fact table from scratch, replacing every partition of ``target``.
+    """Rebuild the fact table at ``target`` from scratch, replacing every partition.
 
-    Whatever earlier incremental runs appended is discarded: the write is a static
-    overwrite of the whole table, not a per-partition one.
+    Whatever earlier incremental runs appended is discarded. Without a target, the job
+    refreshes a table that two incremental runs have filled. Readers see the old
+    contents until the new ones are complete.
     """
-    w = Warehouse(spark, source_dir)
-    target = target or f"{new_run_dir(spark, 'order_facts')}/order_facts"
-    return store_facts(spark, w, target)
+    if target is None:
+        target = f"{new_run_dir(spark, 'order_facts')}/order_facts"
+        order_facts_incremental(spark, source_dir, target=target)
+    facts = Warehouse(spark, source_dir).order_facts
+    return staged_replace(spark, facts, target, facts.schema, FACTS_PARTITIONS)
 
 
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,7 +89,9 @@ def upsert_newest(spark: SparkSession, batch: DataFrame, target: str, staging_ro
     try:
         stored = spark.read.parquet(target)
         has_table = True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         has_table = False
     if has_table:
         blocks = incoming.select("order_block").distinct()

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from martworks.plans import incremental_jobs, incremental_sql, load_jobs, source_jobs, source_sql
-from tests.conftest import assert_same_rows, duck
+from martworks.plans import incremental_jobs, incremental_sql, load_jobs, mart_jobs, source_jobs, source_sql
+from martworks.session import work_dir
+from martworks.sources.schemas import ORDER_ROWS
+from martworks.sources.writers import append_rows, create_partitioned_table, read_back
+from tests.conftest import as_bag, assert_same_rows, duck
 
 SOURCE = sorted(source_sql.QUERIES)
 INCREMENTAL = sorted(k for k in incremental_sql.QUERIES if hasattr(incremental_jobs, k))
@@ -40,13 +47,48 @@ def test_estimates_within_bounds(spark, data_dir, name):
     assert all(got[k] == 0 for k, v in exact.items() if v == 0)
 
 
-def test_upsert_replay_changes_nothing(spark, sf001):
-    first = sorted(tuple(r) for r in load_jobs.incremental_merge_orders(spark, sf001).collect())
-    order_ids = [r[0] for r in first]
-    assert len(order_ids) == len(set(order_ids))
+def bag(df):
+    return as_bag(tuple(r) for r in df.collect())
+
+
+def order_log(spark, *rows):
+    """Rows of (order_id, order_date, amount), made up for these tests."""
+    full = [(i, 1, dt.date.fromisoformat(d), Decimal(a), "Books", "Completed", dt.datetime(2026, 1, 9)) for i, d, a in rows]
+    return spark.createDataFrame(full, ORDER_ROWS)
+
+
+def test_upsert_moves_rows_and_replays(spark):
+    root = work_dir(spark, "upsert")
+    create_partitioned_table(order_log(spark, (1, "2026-01-01", 1), (2, "2026-01-02", 2)), f"{root}/t", ["order_date"])
+    batch = order_log(spark, (1, "2026-01-02", 5), (3, "2026-01-03", 3))
+    want = bag(order_log(spark, (1, "2026-01-02", 5), (2, "2026-01-02", 2), (3, "2026-01-03", 3)))
+    for run in ("first", "replay"):
+        got = load_jobs.upsert_partitioned(spark, f"{root}/t", batch, "order_id", "order_date", ORDER_ROWS, f"{root}/{run}")
+        assert bag(got) == want, run
+
+
+def test_load_replaces_earlier_contents(spark):
+    root = work_dir(spark, "load")
+    for name, rows in (("a", [(1, "2026-01-01", 1), (2, "2026-01-02", 2)]), ("b", [(3, "2026-01-02", 3)])):
+        order_log(spark, *rows).write.parquet(f"{root}/{name}")
+        for _ in range(2):
+            got = load_jobs.load_table(spark, f"{root}/{name}", ORDER_ROWS, f"{root}/t", ["order_date"])
+            assert bag(got) == bag(order_log(spark, *rows))
+
+
+def test_full_refresh_leaves_nothing_of_the_old_table(spark, odd):
+    """The old table holds a date and an order that the inputs don't have."""
+    target = f"{work_dir(spark, 'refresh')}/facts"
+    fresh = bag(mart_jobs.order_facts(spark, odd))
+    facts = mart_jobs.full_refresh_order_facts(spark, odd, target)
+    stale = facts.limit(5).withColumn("order_date", F.lit("1999-01-01").cast("date")).withColumn("order_id", F.lit(-1).cast("long"))
+    append_rows(stale, target, facts.schema, ["order_date"])
+    assert read_back(spark, target, facts.schema).where("order_id = -1").count() == 5
+    assert bag(mart_jobs.full_refresh_order_facts(spark, odd, target)) == fresh
 
 
-def test_load_twice_same_rows(spark, sf001):
-    a = load_jobs.load_order_table(spark, sf001).count()
-    b = load_jobs.load_order_table(spark, sf001).count()
-    assert a == b
+def test_conforming_twice_repairs_nothing(spark, odd):
+    once = load_jobs.conform_order_values(spark, odd)
+    assert once.where("repaired").count() > 0
+    again = load_jobs.conform_values(once.drop("repaired"), load_jobs.ACCEPTED_VALUES)
+    assert again.where("repaired").count() == 0
