@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from martworks.llm import chat, exact_dedup, license_scan, mixing, search, simhash, substring_dedup, subword, toxicity, url_filter
+from martworks.llm import chat, exact_dedup, license_scan, license_templates, mixing, search, simhash, substring_dedup, subword, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, locator string, fp long, size long"
 
@@ -244,6 +244,24 @@ def test_license_scan(spark):
     assert license_scan.scan(docs.limit(0), templates).count() == 0
 
 
+def test_license_scan_finds_short_notices(spark):
+    templates = spark.createDataFrame([("three", "All rights reserved."), ("one", "Copyleft"), ("five", "a b c d e")], "license string, text string")
+    texts = ["x y. ALL RIGHTS RESERVED", "all rights are reserved", "copyleft", "rights reserved all", "all rights reserved copyleft a b c d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.containment, r.first_word) for r in license_scan.scan(docs, templates).collect()}
+    assert got == {(0, "three", 1.0, 3), (2, "one", 1.0, 1), (4, "three", 1.0, 1), (4, "one", 1.0, 4), (4, "five", 1.0, 5)}
+
+
+def test_license_templates_are_told_apart(spark):
+    known = license_templates.TEMPLATES
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    texts = known | {name: gnu.format(kind) for name, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero "))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = license_scan.scan(docs, spark.createDataFrame(list(known.items()), "license string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in known)
+    assert {"All rights reserved", "LGPL", "AGPL", "MPL-2.0", "ISC", "CC0-1.0"} <= known.keys()
+
+
 def test_toxicity_ignores_groups(spark):
     """Labels made up so that one group is named mostly in insulting texts."""
     rng = random.Random(3)
