@@ -53,7 +53,8 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns: doc_id, piece_ids, n_pieces, lossless (whether the ids decode to the text).
     """
     pieces = subword.load_pieces()
-    encoded = table(spark, source_dir, "documents").select("doc_id", subword.encode_checked(F.col("text"), pieces).alias("e"))
+    checked = subword.encode_checked(F.col("text"), pieces, row=F.xxhash64("doc_id"))
+    encoded = table(spark, source_dir, "documents").select("doc_id", checked.alias("e"))
     return encoded.select("doc_id", "e.piece_ids", F.size("e.piece_ids").alias("n_pieces"), "e.lossless")
 
 

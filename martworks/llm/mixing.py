@@ -197,10 +197,13 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     return sized.join(plan, ["source_key", "size"]).withColumn("copies", _copies())
 
 
-def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_copies: int = 2) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it; rows it doesn't take go."""
+def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_copies: int = 2, number: str | None = None) -> DataFrame:
+    """``docs`` with each row repeated as often as the mix takes it; rows it doesn't take go.
+
+    A column named ``number``, if given, counts the copies of a row from 1.
+    """
     docs = on_files(docs)
     _, plan = _planned(docs, weights, share, max_copies)
     copies = F.explode(F.sequence(F.lit(1), _copies()))
     taken = _keyed(docs).join(plan, ["source_key", "size"]).where(_copies() > 0)
-    return taken.select("row", copies.alias("copy")).select("row.*")
+    return taken.select("row", copies.alias("copy")).select("row.*", *([F.col("copy").alias(number)] if number else []))

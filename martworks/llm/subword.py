@@ -2,13 +2,15 @@
 
 Encoding repeats the byte-pair merges of a SentencePiece BPE model: an agenda holds the
 merges that are possible now, and the best one is taken next. Under dropout a keyed hash
-of the seed, the text, the place and the merge decides for each merge taken whether it is
-skipped. The same text then gets other pieces under another seed, and the same ones on
-every rerun. Any of these segmentations decodes to exactly the text.
+of the seed, the row, the text, the place and the merge decides for each merge taken
+whether it is skipped. The same text then gets other pieces under another seed or in
+another row, and the same ones on every rerun. Any of these segmentations decodes to
+exactly the text.
 
 Merges never cross the units that a text is cut into (a word with the spaces before it),
-so a batch encodes each distinct unit once and runs all their agendas in step, as array
-operations. Each occurrence of a unit draws one of ``STREAMS`` independent segmentations.
+so a batch encodes each distinct unit once without dropout. Every occurrence of a unit
+draws for each of these merges; those that skip none share the result, and each other
+one runs an agenda of its own. Agendas run in step, as array operations.
 """
 
 from __future__ import annotations
@@ -29,14 +31,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DROPOUT = 0.1
-STREAMS = 8
 SPACE = "▁"
 #: Ways to cut a text into units, finest first; the first that no piece crosses is used.
 CUTS = (r" *[A-Za-zÀ-ÖØ-öø-ɏ]+| *[^A-Za-zÀ-ÖØ-öø-ɏ ]+| +", r" *[^ ]+| +")
 #: Longer units run an agenda of their own.
-MAX_WIDTH = 48
+MAX_WIDTH = 192
 #: Bytes of text encoded together, to bound memory.
 CHUNK = 1_000_000
+#: Agendas that run in step.
+ROWS = 16_384
 NONE = np.int32(2**31 - 1)
 
 
@@ -101,12 +104,17 @@ def load_pieces(path: str | None = None) -> Pieces:
     )
 
 
+def _spread(x: np.ndarray) -> np.ndarray:
+    """A hash of 64-bit numbers (the last step of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def _skipped(keys: np.ndarray, place: np.ndarray, merge: np.ndarray, dropout: float) -> np.ndarray:
     """Whether the keyed hash skips each merge."""
     x = keys ^ (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (merge.astype(np.uint64) << np.uint64(32))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (x ^ (x >> np.uint64(31))) >> np.uint64(11) < np.uint64(int(dropout * 2**53))
+    return _spread(x) >> np.uint64(11) < np.uint64(int(dropout * 2**53))
 
 
 def merge_unit(symbols: np.ndarray, key: np.uint64, dropout: float, pieces: Pieces) -> np.ndarray:
@@ -135,8 +143,11 @@ def merge_unit(symbols: np.ndarray, key: np.uint64, dropout: float, pieces: Piec
     return out
 
 
-def merge_units(symbols: np.ndarray, keys: np.ndarray, dropout: float, pieces: Pieces) -> np.ndarray:
-    """Run the agendas of many units (rows, padded with -1) in step; returns as ``merge_unit``."""
+def merge_units(symbols: np.ndarray, keys: np.ndarray, dropout: float, pieces: Pieces, log: list | None = None) -> np.ndarray:
+    """Run the agendas of many units (rows, padded with -1) in step; returns as ``merge_unit``.
+
+    Each step adds the rows, places and merges it took to ``log``.
+    """
     size, width = symbols.shape
     out = np.concatenate([symbols, np.full((size, 1), -1, np.int32)], axis=1)
     after = np.tile(np.arange(1, width + 2, dtype=np.int32), (size, 1))
@@ -155,6 +166,8 @@ def merge_units(symbols: np.ndarray, keys: np.ndarray, dropout: float, pieces: P
         if dropout:
             taken = ~_skipped(keys[live], i, merge, dropout)
             rows, i, merge = live[taken], i[taken], merge[taken]
+        if log is not None:
+            log.append((rows, i, merge))
         j = after[rows, i]
         follow = after[rows, j]
         out[rows, i], out[rows, j] = pieces.by_priority[merge], -1
@@ -181,20 +194,29 @@ def _with_bytes(ids: np.ndarray, codes: np.ndarray, unit: np.ndarray, pieces: Pi
     return ids, unit
 
 
-def encode_units(units: list[str], keys: np.ndarray, dropout: float, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all units one after another, and the number of ids of each."""
+def encode_units(
+    units: list[str], keys: np.ndarray, dropout: float, pieces: Pieces, log: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all units one after another, and the number of ids of each.
+
+    ``log`` gets the numbers of units, places and merges taken, in order for each unit
+    of at most ``MAX_WIDTH`` characters.
+    """
     lengths = np.fromiter(map(len, units), np.int64, len(units))
     codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
     starts = np.cumsum(lengths) - lengths
     symbols = pieces.ids_of(codes)
     found = np.empty(len(codes), np.int32)
-    for low, high in ((0, 6), (6, 12), (12, 24), (24, MAX_WIDTH)):
-        rows = np.flatnonzero((lengths > low) & (lengths <= high))
-        if len(rows):
+    for low, high in ((0, 6), (6, 12), (12, 24), (24, 48), (48, 96), (96, MAX_WIDTH)):
+        fitting = np.flatnonzero((lengths > low) & (lengths <= high))
+        for rows in np.split(fitting, range(ROWS, len(fitting), ROWS)):
             at = starts[rows, None] + np.arange(high)
             inside = np.arange(high) < lengths[rows, None]
             padded = np.where(inside, symbols[np.minimum(at, len(codes) - 1)], -1).astype(np.int32)
-            found[at[inside]] = merge_units(padded, keys[rows], dropout, pieces)[inside]
+            taken = None if log is None else []
+            found[at[inside]] = merge_units(padded, keys[rows], dropout, pieces, taken)[inside]
+            if taken:
+                log.extend((rows[r], i, merge) for r, i, merge in taken)
     for row in np.flatnonzero(lengths > MAX_WIDTH).tolist():
         at = slice(starts[row], starts[row] + lengths[row])
         found[at] = merge_unit(symbols[at], keys[row], dropout, pieces)
@@ -203,8 +225,33 @@ def encode_units(units: list[str], keys: np.ndarray, dropout: float, pieces: Pie
     return ids, np.bincount(unit, minlength=len(units))
 
 
-def encode_texts(texts: list[str], seed: int, dropout: float, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts one after another, and the number of ids of each text."""
+def _skipping(at: np.ndarray, keys: np.ndarray, log: list, dropout: float) -> np.ndarray:
+    """Which occurrences (of the units ``at``) skip any merge that their unit takes without dropout."""
+    skipping = np.zeros(len(at), bool)
+    if not log:
+        return skipping
+    unit, place, merge = (np.concatenate(part) for part in zip(*log))
+    order = np.argsort(unit, kind="stable")
+    place, merge = place[order], merge[order]
+    count = np.bincount(unit, minlength=at.max() + 1)
+    first = np.cumsum(count) - count
+    live = np.arange(len(at))
+    for step in range(count.max()):
+        live = live[count[at[live]] > step]
+        nth = first[at[live]] + step
+        skips = _skipped(keys[live], place[nth], merge[nth], dropout)
+        skipping[live[skips]] = True
+        live = live[~skips]
+    return skipping
+
+
+def encode_texts(
+    texts: list[str], seed: int, dropout: float, pieces: Pieces, rows: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts one after another, and the number of ids of each text.
+
+    ``rows`` are 64-bit numbers that tell apart rows with the same text.
+    """
     cut = re.compile(pieces.cut).findall
     units = [cut(" " + t) if t else [] for t in texts]
     counts = np.fromiter(map(len, units), np.int64, len(units))
@@ -212,18 +259,19 @@ def encode_texts(texts: list[str], seed: int, dropout: float, pieces: Pieces) ->
     number.default_factory = number.__len__
     at = np.fromiter(map(number.__getitem__, chain.from_iterable(units)), np.int64, counts.sum())
     del units
-    stream = np.zeros(len(at), np.uint64)
-    if dropout:
+    distinct, log = list(number), []
+    ids, sizes = encode_units(distinct, np.zeros(len(distinct), np.uint64), 0, pieces, log if dropout else None)
+    if dropout and len(at):
         own = np.array([xxhash.xxh64_intdigest(t, seed) for t in texts], np.uint64)
+        if rows is not None:
+            own = _spread(own ^ _spread(rows.astype(np.uint64)))
         place = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-        stream = (np.repeat(own, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-        stream %= np.uint64(STREAMS)
-    picked, at = np.unique(at * STREAMS + stream.astype(np.int64), return_inverse=True)
-    names = list(number)
-    distinct = [names[i] for i in (picked // STREAMS).tolist()]
-    keys = np.fromiter((xxhash.xxh64_intdigest(u, seed) for u in distinct), np.uint64, len(distinct))
-    keys += (picked % STREAMS).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
-    ids, sizes = encode_units(distinct, keys, dropout, pieces)
+        keys = _spread(np.repeat(own, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        long = np.fromiter(map(len, distinct), np.int64, len(distinct)) > MAX_WIDTH
+        alone = np.flatnonzero(_skipping(at, keys, log, dropout) | long[at])
+        more, more_sizes = encode_units([distinct[i] for i in at[alone].tolist()], keys[alone], dropout, pieces)
+        ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, more_sizes])
+        at[alone] = len(distinct) + np.arange(len(alone))
     starts, lengths = (np.cumsum(sizes) - sizes)[at], sizes[at]
     ends = np.cumsum(lengths)
     ids = ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -232,17 +280,18 @@ def encode_texts(texts: list[str], seed: int, dropout: float, pieces: Pieces) ->
     return ids, ends[upto] - ends[upto - counts]
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The batches' texts in runs of about ``CHUNK`` bytes; a longer text has a run of its own."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+def _slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The batches' texts and row numbers in runs of about ``CHUNK`` bytes; a longer text has a run of its own."""
+    for texts, rows in batches:
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = np.flatnonzero(np.diff(ends // CHUNK)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-            yield batch.slice(start, end - start)
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+            yield texts.slice(start, end - start), rows.slice(start, end - start)
 
 
-def _encoded(texts: pa.Array, pieces: Pieces, seed: int, dropout: float) -> pa.ListArray:
-    ids, sizes = encode_texts(texts.fill_null("").to_pylist(), seed, dropout, pieces)
+def _encoded(texts: pa.Array, rows: pa.Array, pieces: Pieces, seed: int, dropout: float) -> pa.ListArray:
+    numbers = rows.fill_null(0).to_numpy(zero_copy_only=False)
+    ids, sizes = encode_texts(texts.fill_null("").to_pylist(), seed, dropout, pieces, numbers)
     ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
     return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=texts.is_null() if texts.null_count else None)
 
@@ -257,18 +306,24 @@ def _decoded(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
     return pa.array([None if null else text(values[a:b]) for null, a, b in zip(nulls, ends, ends[1:])], pa.string())
 
 
-def encode(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT) -> Column:
+def _number(row: Column | None) -> Column:
+    return F.lit(0).cast("long") if row is None else row.cast("long")
+
+
+def encode(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT, row: Column | None = None) -> Column:
     """Piece ids of whole texts; a NULL text stays NULL and an empty one has no pieces.
 
     ``dropout`` is the share of merges to skip; 0 gives the model's own segmentation.
+    ``row`` is a number for each row, such as a hash of its id: rows with the same text
+    and number skip the same merges.
     """
 
     @F.arrow_udf("array<int>")
-    def sentencepiece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _slices(batches):
-            yield _encoded(texts, pieces, seed, dropout)
+    def sentencepiece_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rows in _slices(batches):
+            yield _encoded(texts, rows, pieces, seed, dropout)
 
-    return sentencepiece_ids(text)
+    return sentencepiece_ids(text, _number(row))
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
@@ -283,19 +338,19 @@ def decode(ids: Column, pieces: Pieces) -> Column:
     return sentencepiece_text(ids)
 
 
-def encode_checked(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT) -> Column:
+def encode_checked(text: Column, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT, row: Column | None = None) -> Column:
     """A struct of ``piece_ids``, as ``encode`` gives them, and ``lossless``: whether they decode to the text.
 
     Both steps share a Python worker, which halves the workers an executor runs.
     """
 
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
-    def sentencepiece_checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def sentencepiece_checked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         spelled = pa.array(pieces.texts, pa.large_binary())
-        for texts in _slices(batches):
-            ids = _encoded(texts, pieces, seed, dropout)
+        for texts, rows in _slices(batches):
+            ids = _encoded(texts, rows, pieces, seed, dropout)
             # A NULL text has NULL ids, which decode to NULL again.
             same = pc.equal(_decoded(ids, spelled), texts.cast(pa.string())).fill_null(True)
             yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "lossless"])
 
-    return sentencepiece_checked(text)
+    return sentencepiece_checked(text, _number(row))

@@ -158,6 +158,8 @@ def test_mix_meets_targets(rows, docs, no_docs):
     mixed = mixing.mix(docs, (5, 2, 1), 1.5)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
     assert mixing.mix(no_docs, (5, 2, 1)).count() == 0
+    numbered = Counter(r.nth for r in mixing.mix(docs, (5, 2, 1), 1.5, number="nth").collect())
+    assert numbered == Counter(n for r in got for n in range(1, r.copies + 1))
 
 
 def test_sentencepiece_round_trip(rows, docs):
@@ -191,6 +193,35 @@ def test_agendas_in_step_equal_single_agendas():
     assert ids.tolist() == [i for a in alone for i in a.tolist() if i >= 0] and sizes.sum() == len(ids)
 
 
+def test_every_occurrence_draws_its_own_dropout():
+    import numpy as np
+
+    pieces = subword.load_pieces()
+    word, times = " international", 20_000
+
+    def shares(ids) -> Counter:
+        found, spelled = Counter(), []
+        for i in ids.tolist():
+            spelled.append(i)
+            if sum(len(pieces.texts[k]) for k in spelled) == len(word):
+                found[tuple(spelled)] += 1 / times
+                spelled = []
+        return found
+
+    got = shares(subword.encode_texts([word[1:] + word * (times - 1)], 0, 0.1, pieces)[0])
+    keys = np.random.default_rng(1).integers(0, 2**64, times, np.uint64)
+    want = shares(subword.encode_units([word] * times, keys, 0.1, pieces)[0])
+    assert len(got) > 50 and math.isclose(sum(got.values()), 1)
+    assert all(abs(got[k] - want[k]) < 0.02 for k in got | want)
+
+
+def test_copies_of_a_text_get_their_own_pieces(spark):
+    pieces = subword.load_pieces()
+    docs = spark.range(4).selectExpr("id % 2 as copy", "'an ordinary sentence with several longer words in it' as text")
+    got = docs.select("copy", subword.encode(F.col("text"), pieces, dropout=0.3, row=F.xxhash64("copy")).alias("ids")).collect()
+    assert len({(r.copy, str(r.ids)) for r in got}) == 2 == len({str(r.ids) for r in got})
+
+
 def test_search_equals_full_scoring(rows, docs, no_docs, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 15)
     corpus = [(r[0], Counter((r[1] or "").encode().lower().split())) for r in rows if r[0] is not None]
