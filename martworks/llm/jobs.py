@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm import (
+    alignment,
     chat,
+    divergence,
     exact_dedup,
     license_scan,
     license_templates,
@@ -23,7 +25,7 @@ from martworks.llm import (
     toxicity,
     url_filter,
 )
-from martworks.llm.rows import table
+from martworks.llm.rows import stored, table
 
 #: Hosts and path starts to allow or block; the longest that fits a URL decides.
 URL_RULES = (
@@ -112,3 +114,19 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversations with repaired roles, rendered as chat text turn by turn."""
     return chat.format_chats(table(spark, source_dir, "conversations"))
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that mark each source."""
+    return divergence.audit(table(spark, source_dir, "documents"))
+
+
+def align_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common its overlapping token pairs are."""
+    both = alignment.align(F.col("text"), *alignment.read_tokenizers())
+    digest = F.when(F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")
+    counts = [F.col(f"t.{n}").cast("long").alias(n) for n in ("n_a", "n_b", "n_groups")]
+    rows = table(spark, source_dir, "documents").select("doc_id", both.alias("t"))
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), *counts, digest, "t.links"), "aligned-tokens")
+    found = rows.drop("links").join(alignment.score_links(rows), "row", "left").fillna(0, ["n_links", "n_best", "count_sum"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
