@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,15 +37,26 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PARSED = ", ".join(f"{n} binary" for n in ("url", "ip", "archived", "content_type", "http_head", "payload"))
 
 
-def take(lines: Iterator[bytes], length: int) -> tuple[bytes, Iterator[bytes]]:
-    """The next ``length`` bytes of a file given as lines, and the lines that follow them."""
-    parts, size = [], 0
-    while size < length and (line := next(lines, None)) is not None:
-        parts.append(line)
-        size += len(line) + 1
-    data = b"\n".join([*parts, b""])
-    left = data[length:-1]
-    return data[:length], chain([left], lines) if left else lines
+class Lines:
+    """A file given as its lines, of which it can also read a number of bytes."""
+
+    def __init__(self, lines: Iterator[bytes]):
+        self.lines, self.left = lines, None
+
+    def next(self) -> bytes | None:
+        """The next line, or what the last record left of it; None at the end."""
+        line, self.left = self.left, None
+        return next(self.lines, None) if line is None else line
+
+    def take(self, length: int) -> bytes:
+        """The next ``length`` bytes, line ends included; fewer where the file ends."""
+        parts, size = [], 0
+        while size < length and (line := self.next()) is not None:
+            parts.append(line)
+            size += len(line) + 1
+        data = b"\n".join([*parts, b""])
+        self.left = data[length:-1] or None
+        return data[:length]
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -55,16 +66,16 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:at], block[at:]
 
 
-def arc_records(lines: Iterator[bytes]) -> Iterator[dict]:
+def arc_records(lines: Lines) -> Iterator[dict]:
     """The records of one ARC file, its version blocks among them."""
     fields = None
-    while (line := next(lines, None)) is not None:
+    while (line := lines.next()) is not None:
         if not line.strip():
             continue
         length = line.rpartition(b" ")[2].strip()
         if not length.isdigit() or not (fields or line.startswith(VERSION_BLOCK)):
             raise ValueError(f"not an ARC header line: {line[:200]}")
-        block, lines = take(lines, int(length))
+        block = lines.take(int(length))
         if line.startswith(VERSION_BLOCK):
             fields = FIELDS[int(block.split(None, 1)[0])]
         # URLs may hold spaces, so fields are counted from the end.
@@ -73,18 +84,18 @@ def arc_records(lines: Iterator[bytes]) -> Iterator[dict]:
         yield record | {"http_head": head, "payload": payload, "truncated": len(block) < int(length)}
 
 
-def warc_records(lines: Iterator[bytes]) -> Iterator[dict]:
+def warc_records(lines: Lines) -> Iterator[dict]:
     """The records of one WARC file."""
-    while (line := next(lines, None)) is not None:
+    while (line := lines.next()) is not None:
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not the start of a WARC record: {line[:200]}")
         named = {}
-        while line := next(lines, b"").strip():
+        while line := (lines.next() or b"").strip():
             name, _, value = line.partition(b":")
             named[name.strip().lower()] = value.strip()
-        block, lines = take(lines, int(named[b"content-length"]))
+        block = lines.take(int(named[b"content-length"]))
         head, payload = split_http(block)
         yield {
             "record_type": named[b"warc-type"], "record_id": named[b"warc-record-id"], "refers_to": named.get(b"warc-refers-to"),
@@ -102,7 +113,7 @@ def _parsed(spark: SparkSession, paths: str | list[str], records: Callable, sche
         for (archive, start), own in groupby(lines, lambda line: line[:2]):
             if start:
                 raise ValueError(f"{archive} is split: compress it or raise spark.sql.files.maxPartitionBytes")
-            for position, record in enumerate(records(line for *_, line in own)):
+            for position, record in enumerate(records(Lines(line for *_, line in own))):
                 rows.append(record | {"archive": archive, "position": position})
                 size += len(record["payload"] or b"")
                 if size > BATCH:
