@@ -146,9 +146,11 @@ def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _parsed(spark, paths, warc_records, ", ".join(f"{n} binary" for n in text))
 
 
-def sha1_base32(data: Column) -> Column:
-    """The SHA-1 digest of bytes in upper-case base 32, as WARC digests are written."""
-    digest = F.sha1(data)
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 digest in upper-case base 32, as WARC digests are written.
+
+    The digest is read three times, so it should be a column and not an expression.
+    """
     digits = [F.lpad(F.conv(F.substring(digest, at, size), 16, 32), size * 4 // 5, "0") for at, size in ((1, 15), (16, 15), (31, 10))]
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
@@ -187,13 +189,13 @@ def convert(records: DataFrame, prefer: Column | None = None, min_bytes: int = 0
     found = named.join(firsts, "same", "left")
     again = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
     kind = F.when(info, "warcinfo").when(again, "revisit").when(http, "response").otherwise("resource")
-    found = found.withColumn("record_type", kind).withColumn("refers_to", F.when(again, F.col("original")))
+    found = found.withColumn("sha1", F.sha1("payload")).withColumn("record_type", kind).withColumn("refers_to", F.when(again, F.col("original")))
 
     about = F.concat(F.lit("format: WARC File Format 1.0\r\nconverted-from: "), F.col("url"), F.lit("\r\n")).cast("binary")
     block = F.when(info, about).when(again, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
     date = F.regexp_replace(F.rpad("archived", 14, "0"), "^(.{4})(..)(..)(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z")
     media = F.when(info, "application/warc-fields").when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))
-    digest = F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))
+    digest = F.concat(F.lit("sha1:"), base32(F.col("sha1")))
     head = F.concat(
         F.lit("WARC/1.0\r\n"), _field("WARC-Type", F.col("record_type")), _field("WARC-Record-ID", F.col("record_id")), _field("WARC-Date", date),
         _field("WARC-Target-URI", F.when(~info, F.col("url"))), _field("WARC-IP-Address", F.when(~info & (F.col("ip") != "0.0.0.0"), F.col("ip"))),

@@ -90,5 +90,5 @@ def test_broken_archives(spark, tmp_path):
 
 def test_digest_is_base32(spark):
     texts = ["", "a", "some text", "\x00é"] + [str(i) for i in range(300)]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", warc.sha1_base32(F.col("t").cast("binary")).alias("d")).collect()
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", warc.base32(F.sha1(F.col("t").cast("binary"))).alias("d")).collect()
     assert all(r.d == base64.b32encode(hashlib.sha1(r.t.encode()).digest()).decode() for r in rows)
