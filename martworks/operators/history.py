@@ -244,6 +244,21 @@ def integrity_check(history: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
+def disjoint_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The periods of each key and the version that counts in each.
+
+    Where versions overlap, the one that started last counts. Every start and end of a
+    version is a boundary; between two boundaries the valid versions don't change, so one
+    sweep over a key's boundaries gives periods ``[since, until)`` that never overlap.
+    """
+    edges = history.select(key, F.col("valid_from").alias("since")).union(history.select(key, "valid_to").where("valid_to is not null"))
+    following = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+    periods = edges.distinct().withColumn("until", following)
+    valid = (F.col("valid_from") <= F.col("since")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("since")))
+    last = F.max(F.struct("valid_from", *columns)).alias("version")
+    return periods.join(history, key).where(valid).groupBy(key, "since", "until").agg(last)
+
+
 def attach_version_as_of(
     facts: DataFrame,
     history: DataFrame,
@@ -251,24 +266,22 @@ def attach_version_as_of(
     at: Column,
     columns: Sequence[str],
 ) -> DataFrame:
-    """Left-join each fact row to the key's version valid at ``at``.
+    """Left-join each fact row to the key's version valid at ``at``, the last one if several are.
 
-    An equi-join on the key plus the interval condition: adaptive execution splits a
-    key with very many facts (the preserved left side) and, when the history is small
-    at run time, turns the join into a broadcast on its own measured size.
+    The version's columns come as ``_v_<column>`` and its start as ``_v_from``. Periods of
+    a key don't overlap, so no fact row repeats. The join is on the key and the period:
+    adaptive execution splits a key with very many facts (the preserved left side) and
+    broadcasts the history if it measures it as small.
     """
-    v = history.select(
+    v = disjoint_versions(history, key, columns).select(
         F.col(key).alias("_v_key"),
-        F.col("valid_from").alias("_v_from"),
-        F.col("valid_to").alias("_v_to"),
-        *[F.col(c).alias(f"_v_{c}") for c in columns],
-    )
-    cond = (
-        (F.col(key) == F.col("_v_key"))
-        & (F.col("_v_from") <= at)
-        & (F.col("_v_to").isNull() | (F.col("_v_to") > at))
+        "since",
+        "until",
+        F.col("version.valid_from").alias("_v_from"),
+        *[F.col(f"version.{c}").alias(f"_v_{c}") for c in columns],
     )
-    return facts.join(v, cond, "left").drop("_v_key", "_v_to")
+    cond = (F.col(key) == F.col("_v_key")) & (F.col("since") <= at) & (F.col("until").isNull() | (F.col("until") > at))
+    return facts.join(v, cond, "left").drop("_v_key", "since", "until")
 
 
 def status_paths(order_rows: DataFrame, key: str = "order_id") -> DataFrame:

@@ -179,7 +179,8 @@ as_of AS (
   FROM latest_orders o LEFT JOIN customer_versions v
     ON v.customer_id = o.customer_id AND v.valid_from <= CAST(o.order_date AS TIMESTAMP)
    AND (v.valid_to IS NULL OR v.valid_to > CAST(o.order_date AS TIMESTAMP))
-  WHERE o.order_date IS NOT NULL AND o.customer_id IS NOT NULL)"""
+  WHERE o.order_date IS NOT NULL AND o.customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY v.valid_from DESC NULLS LAST) = 1)"""
 
 ORDERS_WITH_CUSTOMER_AS_OF = f"WITH {AS_OF_CTE}\nSELECT * FROM as_of"
 

@@ -26,6 +26,7 @@ from martworks.sources.writers import (
     append_rows,
     clear_partitions,
     read_back,
+    read_table,
     replace_partitions,
     staged_replace,
     write_table,
@@ -56,7 +57,7 @@ def _read_facts(spark: SparkSession, target: str, schema) -> DataFrame:
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     try:
-        spark.read.parquet(target)
+        read_table(spark, target)
         return True
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -182,11 +183,7 @@ def order_facts_continuous(
     target = f"{new_run_dir(spark, 'order_facts_continuous')}/order_facts"
     first = _first_run(spark, source_dir, first_run, target)
     stored = read_back(spark, target, first.schema)
-    base = continuation_base(stored).withColumn("base_total", F.coalesce(F.col("base_total"), F.lit(0)))
-    rows = incremental_facts(Warehouse(spark, source_dir, second_run), base=base)
-    rows = rows.withColumn(
-        "customer_running_total", F.coalesce(F.col("customer_running_total"), F.lit(0)).cast("decimal(20,2)")
-    )
+    rows = incremental_facts(Warehouse(spark, source_dir, second_run), base=continuation_base(stored))
     append_rows(rows, target, first.schema, FACTS_PARTITIONS)
     return _read_facts(spark, target, first.schema)
 

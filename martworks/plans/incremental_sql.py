@@ -73,7 +73,7 @@ ORDER_FACTS_CONTINUOUS = (
     + """,
 base AS (
   SELECT customer_id, count(*) AS base_count,
-    coalesce(list(customer_running_total ORDER BY order_sequence DESC)[1], 0) AS base_total
+    list(customer_running_total ORDER BY order_sequence DESC)[1] AS base_total
   FROM a_order_facts GROUP BY customer_id)
 """
     + facts_select("a_")
@@ -82,10 +82,11 @@ UNION ALL
 SELECT order_id, order_date, f.customer_id, customer_name, country, customer_segment, amount,
   product_category, order_status, order_value_tier, customer_total_orders, customer_total_revenue,
   customer_tier, coalesce(base_count, 0) + order_sequence AS order_sequence,
-  coalesce(base_total, 0) + coalesce(sum(amount) OVER (PARTITION BY f.customer_id ORDER BY order_date ASC NULLS LAST,
-    order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS customer_running_total,
+  coalesce(base_total + sum(amount) OVER earlier, base_total, sum(amount) OVER earlier) AS customer_running_total,
   last_updated_at, coalesce(base_count, 0) + order_sequence = 1 AS is_first_order
-FROM b_order_facts f LEFT JOIN base b ON b.customer_id = f.customer_id"""
+FROM b_order_facts f LEFT JOIN base b ON b.customer_id = f.customer_id
+WINDOW earlier AS (PARTITION BY f.customer_id ORDER BY order_date ASC NULLS LAST, order_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 )
 
 

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators import quality as Q
 from martworks.plans import history_jobs, mart_jobs
-from martworks.plans.context import Warehouse, new_run_dir
-from martworks.sources.writers import read_back, write_table
+from martworks.plans.context import Warehouse, new_run_dir, store
+from martworks.sources.writers import write_table
 
 INPUT_TABLES = ("customer_rows", "order_rows", "customer_versions")
 BUILT_TABLES = (
@@ -69,25 +68,11 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split order rows into clean and quarantined tables by the row-level rules
-    declared on ``order_rows``; returns the quarantined rows with their rule ids.
-
-    The rows are tagged and written in one pass, partitioned by outcome: the
-    ``quarantined=true`` folder is the quarantine table and ``quarantined=false`` the
-    clean one, so clean plus quarantined rows are exactly the input.
-    """
+    """Split order rows into a clean and a quarantine table by the row-level rules
+    declared on ``order_rows``; returns the quarantined rows with their rule ids."""
     w = Warehouse(spark, source_dir)
     rules = [r for r in Q.load_rules(w.check_rules, tables=["order_rows"]) if r.check_type in Q.ROW_LEVEL_CHECKS]
-    tagged = w.order_rows.withColumn("failed_rules", Q.failed_rules(w.order_rows, rules))
-    target = f"{new_run_dir(spark, 'quarantine')}/checked_orders"
-    write_table(tagged.withColumn("quarantined", F.size("failed_rules") > 0), target, ["quarantined"])
-    try:
-        return read_back(spark, f"{target}/quarantined=true", tagged.schema)
-    except AnalysisException:
-        # No row failed: the quarantine partition was never written.
-        return spark.createDataFrame([], tagged.schema)
-
-
-def clean_orders(spark: SparkSession, checked: str) -> DataFrame:
-    """The clean table written by ``quarantine_bad_orders`` under ``checked``."""
-    return spark.read.parquet(f"{checked}/quarantined=false").drop("failed_rules")
+    clean, bad = Q.split_by_rules(w.order_rows, rules)
+    root = new_run_dir(spark, "quarantine")
+    write_table(clean, f"{root}/clean_orders")
+    return store(spark, bad, f"{root}/quarantined_orders")

@@ -1,13 +1,15 @@
 """Table writers: the load strategies of the warehouse.
 
 Tables are Parquet folders, optionally partitioned Hive-style. Every writer goes through
-Spark's file commit protocol, so a lost executor only re-runs its tasks. Writers never
-delete folders themselves: replacing contents is the writer's overwrite mode.
+Spark's file commit protocol, so a lost executor only re-runs its tasks. Replacing a
+table writes its next version in a folder of its own; readers see the earlier version
+until the new one is complete.
 
-* ``write_table``            - create or replace a whole table (static overwrite).
+* ``write_table``            - create or replace a whole table.
 * ``append_rows``            - append by column name, cast to the table's types, no key check.
 * ``replace_partitions``     - dynamic partition overwrite: only the batch's partitions change.
-* ``clear_partitions``       - empty named partitions that a rewrite left without rows.
+* ``clear_partitions``       - remove named partitions that a rewrite left without rows.
+* ``expire_versions``        - remove replaced versions that are past retention.
 * ``staged_replace``         - write a staging copy first, then replace the table from it, so a
   table that is both read and rewritten is never overwritten while being scanned.
 * ``append_evolving``        - append a batch whose schema adds columns or widens types.
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martworks.session import instant
+
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Settings for reading and writing tables with thousands of partition folders, applied
@@ -63,30 +67,78 @@ def _partitioned(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame
     return df.hint("rebalance", *partition_by)
 
 
+#: Folders that this process created. Nothing else is ever deleted.
+_created: set[str] = set()
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, location = _file_system(spark, path)
+    return fs.exists(location)
+
+
+def _remove_created(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process created it or the folder that holds it."""
+    own = any(path == made or path.startswith(f"{made}/") for made in _created)
+    if own:
+        fs, location = _file_system(spark, path)
+        fs.delete(location, True)
+    return own
+
+
 def _versions(spark: SparkSession, target: str) -> tuple[list[str], list[str]]:
     """Names of all versions of a table, and of the complete ones, oldest first."""
-    fs_package = spark._jvm.org.apache.hadoop.fs
-    folder = fs_package.Path(f"{target.rstrip('/')}_versions")
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, folder = _file_system(spark, f"{target.rstrip('/')}_versions")
     if not fs.exists(folder):
         return [], []
     found = sorted(s.getPath().getName() for s in fs.listStatus(folder))
-    return found, [v for v in found if fs.exists(fs_package.Path(f"{folder}/{v}/_SUCCESS"))]
+    return found, [v for v in found if _exists(spark, f"{folder}/{v}/_SUCCESS")]
 
 
-def table_path(spark: SparkSession, target: str) -> str:
+def table_path(spark: SparkSession, target: str, as_of: str | dt.datetime | None = None) -> str:
     """Where a table's contents lie: its newest complete version, or ``target`` itself.
 
     Spark marks a version as complete in the last step of writing it, so a write that
-    stops halfway leaves the table as it was.
+    stops halfway leaves the table as it was. ``as_of`` asks for the newest of the
+    versions that were stored with a time no later than it.
     """
     complete = _versions(spark, target)[1]
+    if as_of is not None:
+        complete = [v for v in complete if v[13:] and v[13:] <= _time_label(as_of)]
+        if not complete:
+            raise LookupError(f"{target} has no version from {as_of} or earlier")
     return f"{target.rstrip('/')}_versions/{complete[-1]}" if complete else target
 
 
-def _next_version(spark: SparkSession, target: str) -> str:
+def _time_label(at: str | dt.datetime) -> str:
+    return instant(at).strftime("%Y%m%dT%H%M%S%f")
+
+
+def _next_version(spark: SparkSession, target: str, at: str | dt.datetime | None = None) -> str:
     found = _versions(spark, target)[0]
-    return f"{target.rstrip('/')}_versions/{int(found[-1]) + 1 if found else 1:012d}"
+    number = int(found[-1][:12]) + 1 if found else 1
+    return f"{target.rstrip('/')}_versions/{number:012d}{'' if at is None else '-' + _time_label(at)}"
+
+
+def version_times(spark: SparkSession, target: str) -> list[dt.datetime]:
+    """The times of a table's readable versions that were stored with one, oldest first."""
+    return [dt.datetime.strptime(v[13:], "%Y%m%dT%H%M%S%f") for v in _versions(spark, target)[1] if v[13:]]
+
+
+def expire_versions(spark: SparkSession, target: str, keep: int) -> list[str]:
+    """Remove all but the newest ``keep`` versions of a table.
+
+    Only versions written by this process are deleted. The paths of others that are past
+    retention are returned, for whoever owns them. The current version always stays.
+    """
+    root = target.rstrip("/")
+    known = [root] * _exists(spark, root) + [f"{root}_versions/{v}" for v in _versions(spark, target)[1]]
+    return [path for path in known[: -max(keep, 1)] if not _remove_created(spark, path)]
 
 
 def write_table(
@@ -94,17 +146,22 @@ def write_table(
     target: str,
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
+    at: str | dt.datetime | None = None,
 ) -> None:
-    """Create or replace a table; ``partition_by`` gives identity partition columns."""
-    writer = _partitioned(df, partition_by).write.mode(mode).option(
-        "partitionOverwriteMode", "static"
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Create or replace a table; ``partition_by`` gives identity partition columns.
+
+    A table that exists gets a new version, so it can be read at any time. Versions with
+    a time ``at`` can be read by it later.
+    """
     spark = df.sparkSession
     path = table_path(spark, target)
-    if path != target and mode == "overwrite":
-        path = _next_version(spark, target)
+    if mode == "overwrite" and (at is not None or path != target or _exists(spark, target)):
+        path = _next_version(spark, target, at)
+    if not _exists(spark, path):
+        _created.add(path)
+    writer = _partitioned(df, partition_by).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     with partitioned_io(spark):
         writer.parquet(path)
 
@@ -114,6 +171,12 @@ def create_partitioned_table(df: DataFrame, target: str, partition_by: Sequence[
     write_table(df, target, partition_by)
 
 
+def read_table(spark: SparkSession, target: str) -> DataFrame:
+    """Read a stored table with the schema of its files."""
+    with partitioned_io(spark):
+        return spark.read.parquet(table_path(spark, target))
+
+
 def read_back(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema and column order.
 
@@ -172,17 +235,17 @@ def clear_partitions(
 ) -> None:
     """Leave the named partitions without rows.
 
-    Dynamic overwrite cannot empty a partition that receives no rows, so each such
-    partition is overwritten with an empty file of the table's schema. ``values`` is a
-    list of partition values, never table rows.
+    Dynamic overwrite cannot empty a partition that receives no rows. The partition's
+    folder is deleted if this process created the table, and otherwise overwritten with
+    an empty file. ``values`` is a list of partition values, never table rows.
     """
     data_schema = StructType([f for f in schema.fields if f.name != column])
     empty = spark.createDataFrame([], data_schema)
     path = table_path(spark, target)
     for value in values:
-        empty.coalesce(1).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/{partition_dir_name(column, value)}"
-        )
+        folder = f"{path.rstrip('/')}/{partition_dir_name(column, value)}"
+        if not _remove_created(spark, folder):
+            empty.coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def staged_replace(
@@ -194,12 +257,11 @@ def staged_replace(
 ) -> DataFrame:
     """Replace ``target`` with ``df`` when ``df`` may itself read ``target``.
 
-    The new contents become the table's next version in a folder of their own, written
-    once; readers see the earlier version until it is complete, also after an
-    interruption. Earlier versions stay until a retention job removes them. Returns the
+    The new contents become the table's next version, also where ``target`` doesn't exist
+    yet. Earlier versions stay until ``expire_versions`` removes them. Returns the
     replaced table as read back.
     """
-    write_table(conform(df, schema), _next_version(spark, target), partition_by)
+    write_table(conform(df, schema), target, partition_by)
     return read_back(spark, target, schema)
 
 

@@ -32,9 +32,11 @@ from pyspark.sql.types import StructType
 from martworks.operators import history as H
 from martworks.operators.latest import latest_per_key
 from martworks.sources.schemas import CUSTOMER_ROWS, CUSTOMER_VERSIONS, ORDER_ROWS
-from martworks.sources.writers import read_back, replace_partitions, staged_replace, write_table
+from martworks.sources.writers import expire_versions, read_back, read_table, replace_partitions, staged_replace, write_table
 
 UPSERT_BLOCK = 100_000
+#: Versions of a table that each micro-batch replaces; readers of the last ones can finish.
+KEPT_VERSIONS = 3
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def upsert_newest(spark: SparkSession, batch: DataFrame, target: str, staging_ro
     newest = latest_per_key(batch.select(*schema.fieldNames()), "order_id", ["loaded_at"])
     incoming = newest.withColumn("order_block", F.floor(F.col("order_id") / block)).withColumn("_prio", F.lit(1))
     try:
-        stored = spark.read.parquet(target)
+        stored = read_table(spark, target)
         has_table = True
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -105,7 +107,7 @@ def upsert_newest(spark: SparkSession, batch: DataFrame, target: str, staging_ro
     )
     staging = f"{staging_root.rstrip('/')}/upsert-staging"
     write_table(merged, staging, ["order_block"])
-    staged = spark.read.parquet(staging)
+    staged = read_table(spark, staging)
     if has_table:
         replace_partitions(staged, target, ["order_block"])
     else:
@@ -131,7 +133,7 @@ def start_order_upsert(
 
 
 def read_order_upsert(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*ORDER_ROWS.fieldNames())
+    return read_table(spark, target).select(*ORDER_ROWS.fieldNames())
 
 
 def start_daily_revenue(
@@ -154,13 +156,14 @@ def start_daily_revenue(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, target)
+        expire_versions(batch.sparkSession, target, KEPT_VERSIONS)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("order_date", "order_rows", "revenue")
+    return read_table(spark, target).select("order_date", "order_rows", "revenue")
 
 
 def start_customer_history(
@@ -182,6 +185,7 @@ def start_customer_history(
         changes = H.snapshot_batch(batch, "customer_id", "signup_date", run_ts)
         merged = H.scd2_timestamp(history, changes, "customer_id", run_ts)
         staged_replace(session, merged, history_path, CUSTOMER_VERSIONS)
+        expire_versions(session, history_path, KEPT_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
