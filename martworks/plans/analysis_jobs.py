@@ -6,11 +6,15 @@
   again in each later month.
 * ``monthly_revenue_restatement`` - each month's orders and revenue as known when the
   month closed, and as known now.
+* ``customer_golden_records`` - the newest known value of each customer attribute.
+* ``order_status_by_day`` - orders standing in each status at the end of each day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import midnight
@@ -100,3 +104,65 @@ def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFra
     )
     change = (F.col("revenue_now") - F.col("revenue_at_close")).cast("decimal(20,2)")
     return known.withColumn("revenue_change", change)
+
+
+def _clean(name: str) -> Column:
+    """Text without white space at its ends and with single spaces inside; empty text is NULL."""
+    return F.nullif(F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " ")), F.lit(""))
+
+
+def best_known(columns: Sequence[str], newest: Sequence[str]) -> list[Column]:
+    """For each column an aggregate that takes its newest non-NULL value."""
+    return [F.max(F.when(F.col(c).isNotNull(), F.struct(*newest, c)))[c].alias(c) for c in columns]
+
+
+def customer_golden_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per customer with the newest known value of each attribute.
+
+    Countries that differ only in case take the spelling that most rows use.
+    """
+    names = ("name", "email", "country", "customer_segment")
+    rows = Warehouse(spark, source_dir).customer_rows.withColumns({c: _clean(c) for c in names})
+    rows = rows.withColumn("folded", F.translate("country", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    spellings = rows.where("folded is not null").groupBy("folded", "country").agg((-F.count(F.lit(1))).alias("rank"))
+    common = spellings.groupBy("folded").agg(F.min(F.struct("rank", "country"))["country"].alias("country"))
+    rows = rows.drop("country").join(common, "folded", "left")
+    return rows.groupBy("customer_id").agg(
+        *best_known(names, ("signup_date", "loaded_at")),
+        F.min("signup_date").alias("signup_date"),
+        F.max("signup_date").alias("last_changed"),
+    )
+
+
+def order_status_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders standing in each status at the end of each day, and their value.
+
+    Each order's state of a day counts from that day on and stops counting on the day of
+    its next state. Summed over time, these changes give the standing of every day, so no
+    order is repeated for the days on which nothing happens to it.
+    """
+    rows = Warehouse(spark, source_dir).order_rows.where("order_date is not null")
+    state = F.max(F.struct("loaded_at", "order_status", "amount")).alias("state")
+    days = rows.groupBy("order_id", "order_date").agg(state).select("order_id", "order_date", "state.order_status", "state.amount")
+    until = F.lead("order_date").over(Window.partitionBy("order_id").orderBy("order_date"))
+    moves = F.explode(F.array(F.struct("order_date", F.lit(1).alias("sign")), F.struct(F.col("until").alias("order_date"), F.lit(-1).alias("sign"))))
+    moved = days.withColumn("until", until).select(moves.alias("m"), "order_status", "amount").where("m.order_date is not null")
+    sign = F.col("m.sign")
+    changes = moved.groupBy("m.order_date", "order_status").agg(
+        F.sum(sign).alias("orders"),
+        F.sum(F.when(F.col("amount").isNotNull(), sign)).alias("amounts"),
+        F.sum(sign * F.col("amount")).cast("decimal(20,2)").alias("order_value"),
+    )
+    # From here on there is a row per date and status.
+    in_time = Window.partitionBy("order_status").orderBy("order_date")
+    standing = changes.select(
+        "order_status", F.col("order_date").alias("since"), F.lead("order_date").over(in_time).alias("until"),
+        *[F.coalesce(F.sum(c).over(in_time), F.lit(0)).alias(c) for c in ("orders", "amounts", "order_value")],
+    )
+    dates = rows.select("order_date").distinct()
+    last = F.lit(dates.agg(F.max("order_date")).first()[0]).cast("date")
+    held = standing.where("orders > 0").select(
+        F.explode(F.sequence("since", F.coalesce(F.date_sub("until", 1), last))).alias("order_date"), "order_status", "orders",
+        F.when(F.col("amounts") > 0, F.col("order_value")).cast("decimal(20,2)").alias("order_value"),
+    )
+    return held.join(dates, "order_date", "left_semi")

@@ -40,9 +40,37 @@ SELECT CAST(year(month) AS INTEGER) AS order_year, CAST(month(month) AS INTEGER)
   coalesce(n.revenue, 0) - coalesce(a.revenue, 0) AS revenue_change
 FROM at_close a FULL JOIN now n USING (month)"""
 
+CUSTOMER_GOLDEN_RECORDS = r"""WITH c AS (
+  SELECT customer_id, signup_date, loaded_at, {cleaned} FROM customer_rows),
+s AS (SELECT translate(country, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded, country, count(*) AS n
+  FROM c WHERE country IS NOT NULL GROUP BY ALL),
+best AS (SELECT folded, country AS spelled FROM s QUALIFY row_number() OVER (PARTITION BY folded ORDER BY n DESC, country) = 1),
+r AS (SELECT c.* REPLACE (spelled AS country) FROM c
+  LEFT JOIN best ON folded = translate(country, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+SELECT customer_id, {newest}, min(signup_date), max(signup_date) FROM r GROUP BY customer_id""".format(
+    cleaned=", ".join(
+        rf"nullif(trim(regexp_replace({c}, '[ \t\r\n]+', ' ', 'g')), '') AS {c}" for c in ("name", "email", "country", "customer_segment")
+    ),
+    newest=", ".join(
+        f"first({c} ORDER BY signup_date DESC NULLS LAST, loaded_at DESC, {c} DESC) FILTER ({c} IS NOT NULL)"
+        for c in ("name", "email", "country", "customer_segment")
+    ),
+)
+
+ORDER_STATUS_BY_DAY = """WITH s AS (
+  SELECT order_id, order_date, order_status, amount FROM order_rows WHERE order_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, order_date
+    ORDER BY loaded_at DESC, order_status DESC NULLS LAST, amount DESC NULLS LAST) = 1),
+p AS (SELECT *, lead(order_date) OVER (PARTITION BY order_id ORDER BY order_date) AS until FROM s),
+d AS (SELECT DISTINCT order_date FROM s)
+SELECT d.order_date, order_status, count(*), sum(amount)
+FROM d JOIN p ON p.order_date <= d.order_date AND (until IS NULL OR until > d.order_date) GROUP BY ALL"""
+
 #: Query name -> reference SQL.
 QUERIES = {
     "late_row_impact": LATE_ROW_IMPACT,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
     "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT,
+    "customer_golden_records": CUSTOMER_GOLDEN_RECORDS,
+    "order_status_by_day": ORDER_STATUS_BY_DAY,
 }

@@ -35,7 +35,7 @@ from martworks.sources.writers import (
 FACTS_PARTITIONS = ["order_date"]
 
 
-def _month_starts(first: str, last: str) -> list[str]:
+def month_starts(first: str, last: str) -> list[str]:
     start, end = instant(first), instant(last)
     out, cur = [], start
     while cur <= end:
@@ -193,7 +193,7 @@ def order_facts_batch_replay(
 ) -> DataFrame:
     """Monthly runs from ``first_run`` to ``last_run``: a full build, then appends of
     each month's lookback window, each run seeing only rows that had arrived."""
-    runs = _month_starts(first_run, last_run)
+    runs = month_starts(first_run, last_run)
     target = f"{new_run_dir(spark, 'order_facts_batch_replay')}/order_facts"
     first = _first_run(spark, source_dir, runs[0], target)
     for run in runs[1:]:

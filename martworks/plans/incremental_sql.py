@@ -29,7 +29,7 @@ def latest_ctes(prefix: str, arrived_before: str | None) -> str:
     return f"{prefix}latest_customers AS ({lc}),\n{prefix}latest_orders AS ({lo})"
 
 
-def _scoped(sql: str, prefix: str) -> str:
+def scoped(sql: str, prefix: str) -> str:
     for name in ("latest_customers", "latest_orders", "order_details", "customer_summary", "order_facts"):
         sql = sql.replace(f"{name} ", f"{prefix}{name} ").replace(f"{name})", f"{prefix}{name})")
         sql = sql.replace(f"FROM {name}", f"FROM {prefix}{name}").replace(f"JOIN {name}", f"JOIN {prefix}{name}")
@@ -50,7 +50,7 @@ def facts_ctes(prefix: str, arrived_before: str | None, run_ts: str, lookback_fr
     TIMESTAMP '{run_ts}' AS last_updated_at
   FROM order_details d LEFT JOIN customer_summary s ON d.customer_id = s.customer_id {keep})"""
     body = ",\n".join([details_cte(), SUMMARY_CTE, facts])
-    return latest_ctes(prefix, arrived_before) + ",\n" + _scoped(body, prefix)
+    return latest_ctes(prefix, arrived_before) + ",\n" + scoped(body, prefix)
 
 
 def facts_select(prefix: str) -> str:
