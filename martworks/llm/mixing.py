@@ -41,32 +41,42 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(sources: DataFrame) -> DataFrame:
+    """Add ``place``, the number of each source from 0 in code-point order, NULL last.
+
+    Sources are sorted in ranges; only the sizes of the ranges are summed in one task.
+    """
+    order = [F.col("source_key") == "", F.col("source_key")]
+    at = F.monotonically_increasing_id()
+    ranged = sources.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = stored(ranged.select("*", F.shiftright(at, 33).alias("range"), at.bitwiseAND(F.lit((1 << 33) - 1)).alias("nth")), "mix-sources")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return ranged.join(before, "range").withColumn("place", F.col("before") + F.col("nth")).drop("range", "nth", "before")
+
+
 def share_targets(sources: DataFrame, weights: Sequence[float], share: float, max_copies: int) -> DataFrame:
     """Add ``target`` to ``sources(source_key, source_size)``.
 
     Sources in code-point order, NULL last, take ``weights`` in turn and split ``share``
     of all words by them. A target stops at ``max_copies`` times its source's size; what
-    is over goes to the others by weight. So a source is full exactly if its limit per
-    weight lies below the level that fills the rest.
+    is over goes to the others by weight. The level that fills the rest only rises as
+    sources turn out to be full, so a few sums over all sources find it.
     """
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    limit = (F.col("source_size") * max_copies).cast("double")
+    sources = stored(_in_order(sources).select("source_key", "source_size", weight.alias("weight"), limit.alias("limit")), "mix-limits")
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)) * share).first()[0]
-    order = Window.orderBy(F.col("source_key") == "", "source_key")
-    turn = (F.row_number().over(order) - 1) % len(weights) + 1
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)
-    limit = F.col("source_size") * max_copies
-    fill = Window.orderBy(F.col("limit") / F.col("weight"), "source_key")
-    before = fill.rowsBetween(Window.unboundedPreceding, -1)
-    rest = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = (F.lit(float(total)) - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(
-        fill.rowsBetween(0, Window.unboundedFollowing)
-    )
-    full = F.col("limit") / F.col("weight") < F.col("level")
-    return (
-        sources.withColumns({"weight": weight, "limit": limit.cast("double")})
-        .withColumn("level", level)
-        .withColumn("common", F.max(F.when(~full, F.col("level"))).over(rest))
-        .select("source_key", "source_size", F.when(full, F.col("limit")).otherwise(F.col("common") * F.col("weight")).alias("target"))
-    )
+    level, known = 0.0, -1
+    while True:
+        full = F.col("limit") / F.col("weight") < F.lit(level)
+        taken, left, count = sources.agg(
+            F.coalesce(F.sum(F.when(full, F.col("limit"))), F.lit(0.0)), F.sum(F.when(~full, F.col("weight"))), F.count_if(full)
+        ).first()
+        if count == known or left is None:
+            break
+        level, known = (float(total) - taken) / left, count
+    return sources.select("source_key", "source_size", F.when(full, F.col("limit")).otherwise(F.lit(level) * F.col("weight")).alias("target"))
 
 
 def _rate(max_copies: int) -> Column:
@@ -111,7 +121,7 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
         if worst is None or worst < TOLERANCE:
             return state
         state = sums
-    return stored(state.select(*known), "mix-tilts")
+    raise RuntimeError(f"the tilts of the sources did not settle in {MAX_STEPS} steps")
 
 
 def round_copies(cells: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """A toxicity classifier that doesn't react to which group a text mentions.
 
 A logistic model over the words of a text and their first letters (which catch inflected
-and compounded forms). Training adds a penalty on counterfactuals: in each labelled text
-that names an identity group, the group is swapped for another, and the squared change
-of the score counts as loss. Words that only name a group so lose their weight, while
-words that insult keep it.
+and compounded forms). Every word counts: a hash gives it one of ``BUCKETS`` weights.
+Training adds a penalty on counterfactuals: in each labelled text that names an identity
+group, the group is swapped for another; in each other one, first one group and then
+another is inserted. The squared change of the score counts as loss. Words that only name
+a group so lose their weight, while words that insult keep it.
 """
 
 from __future__ import annotations
@@ -12,20 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.rows import stored
-
 #: Labelled rows the classifier is fitted on, at most; chosen by a hash of the id.
-MAX_FIT_ROWS = 30_000
-#: Words and word beginnings the model has weights for.
-MAX_FEATURES = 4_096
-#: Fewer texts than this don't make a word a feature.
-MIN_TEXTS = 4
+MAX_FIT_ROWS = 10_000
+#: Weights that words and word beginnings share.
+BUCKETS = 1 << 17
 PREFIX = 4
 THRESHOLD = 0.3
 
@@ -41,73 +39,100 @@ IDENTITY_TERMS = (
     ("immigrants", "natives"),
     ("disabled", "abled"),
     ("old", "young"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("ausländer", "inländer"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("étrangers", "français"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("extranjeros", "españoles"),
 )
 SWAPS = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def features(text: str | None, swap: bool = False) -> set[str]:
-    """The distinct words of a whole text and their beginnings (marked ``*``)."""
-    words = set(LETTERS.findall(text.lower())) if text else set()
-    if swap:
-        words = {SWAPS.get(w, w) for w in words}
-    return words | {w[:PREFIX] + "*" for w in words}
+def words_of(text: str | None) -> set[str]:
+    return set(LETTERS.findall(text.lower())) if text else set()
+
+
+def features(words: set[str]) -> set[int]:
+    """The weights that distinct words and their beginnings (marked ``*``) have."""
+    return {crc32(w.encode()) % BUCKETS for w in words | {w[:PREFIX] + "*" for w in words}}
+
+
+def counterfactual(text: str | None) -> tuple[set[int], set[int], set[int]]:
+    """A text's features, and those that only it or only its counterpart has.
+
+    The counterpart names other groups. A text that names none gets one inserted, and
+    another one in its counterpart; a hash of the text chooses them.
+    """
+    words = words_of(text)
+    named = words & SWAPS.keys()
+    if named:
+        one, other = words, {SWAPS.get(w, w) for w in words}
+    else:
+        term = list(SWAPS)[crc32((text or "").encode()) % len(SWAPS)]
+        one, other = words | {term}, words | {SWAPS[term]}
+    one, other = features(one), features(other)
+    return features(words), one - other, other - one
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: dict[str, float]
+    weights: np.ndarray
     bias: float
 
     def score(self, text: str | None) -> float:
-        found = features(text)
-        z = self.bias + sum(map(self.weights.__getitem__, found & self.weights.keys()))
+        found = features(words_of(text))
+        z = self.bias + self.weights[np.fromiter(found, np.int64, len(found))].sum()
         return float(1 / (1 + np.exp(-np.clip(z, -40, 40))))
 
 
 def train(
-    rows: list[np.ndarray], swapped: list[np.ndarray | None], labels: np.ndarray, scale: np.ndarray,
-    penalty: float = 1.0, ridge: float = 1e-5, steps: int = 400,
+    rows: list[np.ndarray], only: list[np.ndarray], instead: list[np.ndarray], labels: np.ndarray,
+    penalty: float = 1.0, ridge: float = 1e-5, steps: int = 200,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise log loss + penalty * squared score change on swaps + ridge.
+    """Weights and bias that minimise log loss + penalty * squared score change on counterfactuals + ridge.
 
-    ``rows`` and ``swapped`` hold the feature numbers of each text before and after the
-    swap (None where nothing was swapped). ``scale`` says how strongly each feature goes
-    with the labels; the ridge holds weakly linked features back more.
+    ``rows`` holds the features of each text, ``only`` and ``instead`` those by which it
+    and its counterpart differ. Weights are scaled by how strongly their feature goes with
+    the labels, so the ridge holds weakly linked features back more.
     """
-    at, cols = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.empty(0, int)]).astype(int)
-    pairs = [(np.setdiff1d(s, r), np.setdiff1d(r, s)) for r, s in zip(rows, swapped) if s is not None]
-    pairs = [p for p in pairs if len(p[0]) + len(p[1])]
-    diff_at = np.repeat(np.arange(len(pairs)), [len(a) + len(b) for a, b in pairs])
-    diff_cols = np.concatenate([np.concatenate(p) for p in pairs] + [np.empty(0, int)]).astype(int)
-    diff_sign = np.concatenate([np.r_[np.ones(len(a)), -np.ones(len(b))] for a, b in pairs] + [np.empty(0)])
-    size = len(scale)
-    weights, bias = np.zeros(size), float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    mean, square = np.zeros(size + 1), np.zeros(size + 1)
+    def flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate([*parts, np.empty(0, int)]).astype(int)
+
+    at, cols = flat(rows)
+    (only_at, only_cols), (instead_at, instead_cols) = flat(only), flat(instead)
+    diff_at, diff_cols = np.r_[only_at, instead_at], np.r_[only_cols, instead_cols]
+    diff_sign = np.r_[np.ones(len(only_at)), -np.ones(len(instead_at))]
+    toxic, clean = labels.sum(), len(labels) - labels.sum()
+    hits, texts = np.bincount(cols, labels[at], BUCKETS), np.bincount(cols, minlength=BUCKETS)
+    link = np.abs(hits * clean - (texts - hits) * toxic) / np.sqrt(np.maximum(texts * (len(labels) - texts), 1.0))
+    scale = link / max(link.max(), 1e-9)
+    weights, bias = np.zeros(BUCKETS), float(np.log((toxic + 1) / (clean + 1)))
+    mean, square = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(at, (scale * weights)[cols], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - labels) / max(len(rows), 1)
-        slope = scale * np.bincount(cols, error[at], size) + ridge * weights
-        if pairs:
-            change = np.bincount(diff_at, diff_sign * (scale * weights)[diff_cols], len(pairs)) / len(pairs)
-            slope += 2 * penalty * scale * np.bincount(diff_cols, diff_sign * change[diff_at], size)
-        slope = np.r_[slope, error.sum()]
+        scaled = scale * weights
+        z = bias + np.bincount(at, scaled[cols], len(rows))
+        error = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - labels) / len(rows)
+        change = np.bincount(diff_at, diff_sign * scaled[diff_cols], len(rows)) / len(rows)
+        slope = scale * (np.bincount(cols, error[at], BUCKETS) + 2 * penalty * np.bincount(diff_cols, diff_sign * change[diff_at], BUCKETS))
+        slope = np.r_[slope + ridge * weights, error.sum()]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - float(move[-1])
     return scale * weights, bias
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = MAX_FIT_ROWS,
-    max_features: int = MAX_FEATURES, penalty: float = 1.0,
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = MAX_FIT_ROWS, penalty: float = 1.0) -> ToxicityModel:
     """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     ``usable`` is a condition on ``doc_id`` for the labels that may be learned from. At
-    most ``max_rows`` labelled texts are used, always the same ones. Without any
-    labelled text the model gives every text a low score.
+    most ``max_rows`` labels are used, always the same ones, and all words of their texts.
+    Without any labelled text the model gives every text a low score.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if usable is not None:
@@ -116,45 +141,16 @@ def fit(
     # At most max_rows narrow rows, so they fit on every executor.
     known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
-    @F.pandas_udf("array<string>")
-    def found(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: sorted(features(t)))
-
-    @F.pandas_udf("array<string>")
-    def found_swapped(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: sorted(features(t, swap=True)))
+    @F.pandas_udf("row array<int>, only array<int>, instead array<int>")
+    def described(text: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[sorted(part) for part in counterfactual(t)] for t in text], columns=["row", "only", "instead"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
-    texts = stored(texts.select("toxic", found("text").alias("found"), found_swapped("text").alias("swapped")), "toxicity-fit")
-    totals = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0.0)), F.count("*")).first()
-    if not totals[1]:
-        return ToxicityModel({}, -5.0)
-    toxic, clean = totals[0], totals[1] - totals[0]
-    per_word = texts.select("toxic", F.explode("found").alias("feature")).groupBy("feature").agg(
-        F.sum("toxic").alias("hits"), (F.count("*") - F.sum("toxic")).alias("misses")
-    )
-    per_word = per_word.where(F.col("hits") + F.col("misses") >= MIN_TEXTS)
-    hits, misses = F.col("hits"), F.col("misses")
-    spread = (hits + misses) * (toxic + clean - hits - misses) * max(toxic * clean, 1.0)
-    link = F.abs(hits * clean - misses * toxic) * F.sqrt((toxic + clean) / F.greatest(spread, F.lit(1.0)))
-    best = per_word.select("feature", link.alias("link")).orderBy(F.desc("link"), "feature").limit(max_features).collect()
-    links = {r.feature: r.link for r in best}
-    chosen = list(dict.fromkeys([*links, *SWAPS]))
-    scale = np.array([links.get(w, 0.0) for w in chosen]) / max([*links.values(), 1e-9])
-    number = {w: i for i, w in enumerate(chosen)}
-
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def ids(words):
-            return [number[w] for w in words if w in number]
-
-        for batch in batches:
-            yield pd.DataFrame({"toxic": batch.toxic, "row": batch.found.map(ids), "swapped": batch.swapped.map(ids)})
-
-    rows = texts.mapInPandas(numbered, "toxic double, row array<int>, swapped array<int>").toPandas()
-    plain = [np.array(r, int) for r in rows.row]
-    other = [None if list(r) == list(s) else np.array(s, int) for r, s in zip(rows.row, rows.swapped)]
-    weights, bias = train(plain, other, rows.toxic.to_numpy(), scale, penalty)
-    return ToxicityModel({w: float(x) for w, x in zip(chosen, weights) if abs(x) > 1e-6}, bias)
+    found = texts.select("toxic", described("text").alias("f")).select("toxic", "f.*").toArrow().combine_chunks()
+    if not len(found):
+        return ToxicityModel(np.zeros(BUCKETS), -5.0)
+    parts = ([x.values.to_numpy() for x in found.column(name)] for name in ("row", "only", "instead"))
+    return ToxicityModel(*train(*parts, found.column("toxic").to_numpy(), penalty))
 
 
 def score(text: Column, model: ToxicityModel) -> Column:

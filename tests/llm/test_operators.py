@@ -222,6 +222,32 @@ def test_copies_of_a_text_get_their_own_pieces(spark):
     assert len({(r.copy, str(r.ids)) for r in got}) == 2 == len({str(r.ids) for r in got})
 
 
+def test_chat_repair_costs_least():
+    """Against every way to place the turns of short made-up conversations."""
+    from itertools import product
+
+    rng = random.Random(9)
+    for _ in range(150):
+        seen = [rng.randrange(4) for _ in range(rng.randint(1, 6))]
+        least = math.inf
+        for roles in product(range(chat.START), repeat=len(seen)):
+            last, cost = chat.START, 0.0
+            for role, new in zip(seen, roles):
+                label = 0 if role == new else chat.NAME if role == chat.START else chat.RELABEL
+                ways = [chat.MERGE] * (last == new) + [0.0] * (new in chat.FOLLOWS[last])
+                ways += [chat.INSERT for between in chat.FOLLOWS[last] if between and new in chat.FOLLOWS[between]]
+                cost, last = cost + label + min(ways, default=math.inf), new
+            least = min(least, cost + chat.INSERT * len(chat.ENDINGS[last]))
+        cuts = sorted(rng.sample(range(1, len(seen)), min(2, len(seen) - 1)))
+        parts = [seen[a:b] for a, b in zip([0, *cuts], [*cuts, len(seen)])]
+        states = chat.route([[c for entry in chat.STATES for c in chat.costs_from(part, entry)] for part in parts])
+        steps = [s for part, way in zip(parts, states) for s in chat.repair(part, *way)]
+        paid, last = 0.0, chat.START
+        for role, (new, _, _) in zip(seen, steps):
+            paid, last = paid + chat.STEPS[role][last][new][0], new
+        assert paid + chat.INSERT * len(chat.ENDINGS[last]) == least
+
+
 def test_search_equals_full_scoring(rows, docs, no_docs, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 15)
     corpus = [(r[0], Counter((r[1] or "").encode().lower().split())) for r in rows if r[0] is not None]
@@ -234,9 +260,9 @@ def test_search_equals_full_scoring(rows, docs, no_docs, monkeypatch):
             norm = 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)
             s = sum(math.log(1 + (len(corpus) - often[w] + 0.5) / (often[w] + 0.5)) * 2.2 * c[w] / (c[w] + norm) for w in asked if w in c)
             scores += [(-round(s, 6), i)] if s else []
-        want += [(query, n, -s) for n, (s, _) in enumerate(sorted(scores)[:4], 1)]
+        want += [(query, n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:4], 1)]
     got = search.search(docs, F.col("doc_id") % 5 == 0, 4).collect()
-    assert [(a, b) for a, b, _ in sorted(want)] == sorted((r.query_id, r["rank"]) for r in got)
+    assert [w[:3] for w in sorted(want)] == sorted((r.query_id, r["rank"], r.doc_id) for r in got)
     assert [s for *_, s in sorted(want)] == pytest.approx([r.score for r in sorted(got, key=lambda r: (r.query_id, r["rank"]))], abs=1e-5)
     assert search.search(no_docs, F.lit(True)).count() == 0
 
@@ -315,6 +341,38 @@ def test_toxicity_ignores_groups(spark):
     assert toxicity.fit(docs.limit(0), labels).score("anything") < toxicity.THRESHOLD
 
 
+def test_toxicity_penalty_acts_where_no_group_is_named():
+    """Texts and labels made up so that toxic ones hold a word that begins like a group's name."""
+    import numpy as np
+
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("today we met at the market".split(), k=8) + ["womera"] * (i % 4 == 0)) for i in range(300)]
+    found = [toxicity.counterfactual(t) for t in texts]
+    assert all(len(f[1]) + len(f[2]) for f in found), "every text has a counterpart"
+    parts = [[np.array(sorted(f[n]), int) for f in found] for n in range(3)]
+    labels = np.array([float(i % 4 == 0) for i in range(300)])
+    gap = {}
+    for penalty in (0.0, 50.0):
+        model = toxicity.ToxicityModel(*toxicity.train(*parts, labels, penalty))
+        gap[penalty] = abs(model.score("we met the women") - model.score("we met the men"))
+        assert model.score("womera") > 0.5 > model.score("market")
+    assert gap[50.0] < gap[0.0] / 2
+
+
+def test_many_sources_get_their_turn(spark):
+    """Sources beyond the ranges of a sort, with weights in code-point order and NULL last."""
+    sizes = {f"s{i:03}": 10 + i * i % 97 for i in range(200)} | {None: 500}
+    keyed = spark.createDataFrame([("" if k is None else f"={k}", n) for k, n in sizes.items()], "source_key string, source_size long")
+    got = {r.source_key: r.target for r in mixing.share_targets(keyed.repartition(5), (5, 2, 1), 1.5, 2).collect()}
+    weight = {("" if k is None else f"={k}"): (5, 2, 1)[i % 3] for i, k in enumerate([*sorted(k for k in sizes if k), None])}
+    limit = {("" if k is None else f"={k}"): 2 * n for k, n in sizes.items()}
+    low, high = 0.0, 1e6
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(limit[k], level * weight[k]) for k in got) < 1.5 * sum(sizes.values()) else (low, level)
+    assert got == pytest.approx({k: min(limit[k], high * weight[k]) for k in got})
+
+
 def test_chat_repair(spark):
     """Made-up turns: a repeated user turn, a missing answer, a late system turn, odd roles and NULLs."""
     turns = [
