@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; ``run`` stores the result
 of each as Parquet and hands it to the next. All but the last return the columns of
-``documents``; mixing adds ``copy``, the number of a document's copy. Missing texts count as empty, and repeated rows as copies.
+``documents``, whatever they are called. Missing texts count as empty, and repeated rows
+as copies.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm import exact_dedup, jobs, mixing, simhash, subword, toxicity
-from martworks.llm.rows import stored, table
+from martworks.llm.rows import on_files, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +33,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source comes to its share of words."""
-    return mixing.mix(docs, jobs.MIX_WEIGHTS, jobs.MIX_SHARE, jobs.MIX_COPIES, number="copy")
+    return mixing.mix(docs, jobs.MIX_WEIGHTS, jobs.MIX_SHARE, jobs.MIX_COPIES)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, piece_ids and lossless: whether the ids decode to the text."""
-    pieces = subword.load_pieces()
-    checked = subword.encode_checked(docs["text"], pieces, row=F.xxhash64("doc_id", "copy"))
-    encoded = docs.select("doc_id", "source", checked.alias("e"))
+    """doc_id, source, piece_ids and lossless: whether the ids decode to the text.
+
+    Copies of a document differ in their place in the files, so each gets its own pieces.
+    """
+    pieces, docs = subword.load_pieces(), on_files(docs)
+    row = F.xxhash64(docs["doc_id"], docs.metadataColumn("_metadata")["row_index"])
+    encoded = docs.select("doc_id", "source", subword.encode_checked(docs["text"], pieces, row=row).alias("e"))
     return encoded.select("doc_id", "source", "e.piece_ids", "e.lossless")
 
 
