@@ -47,7 +47,8 @@ def file_stream(spark: SparkSession, landing: str, schema: StructType, max_files
     return reader.parquet(landing)
 
 
-def _start(writer, trigger_once: bool) -> StreamingQuery:
+def start(writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query that stops when it has processed what is there, or one that keeps running."""
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -68,7 +69,7 @@ def start_order_load(
         .partitionBy(*partition_by)
         .outputMode("append")
     )
-    return _start(writer.option("path", target), trigger_once)
+    return start(writer.option("path", target), trigger_once)
 
 
 def read_order_load(spark: SparkSession, target: str) -> DataFrame:
@@ -129,7 +130,7 @@ def start_order_upsert(
         upsert_newest(batch.sparkSession, batch, target, f"{staging_root}/batch-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def read_order_upsert(spark: SparkSession, target: str) -> DataFrame:
@@ -159,7 +160,7 @@ def start_daily_revenue(
         expire_versions(batch.sparkSession, target, KEPT_VERSIONS)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
@@ -188,4 +189,4 @@ def start_customer_history(
         expire_versions(session, history_path, KEPT_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
