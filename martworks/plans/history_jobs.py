@@ -19,6 +19,7 @@ from martworks.functions.columns import midnight
 from martworks.operators import history as H
 from martworks.operators.quality import Rule
 from martworks.plans.context import RUN_TS, Warehouse, check_and_record, new_run_dir, store
+from martworks.plans.stored_history import merge_into_history, store_history
 from martworks.session import instant
 from martworks.sources import readers
 from martworks.sources.schemas import CUSTOMER_VERSIONS, ORDER_VERSIONS
@@ -137,8 +138,8 @@ def merged_customer_history(spark: SparkSession, source_dir: str, run_ts: str =
     w = Warehouse(spark, source_dir, run_ts)
     run = new_run_dir(spark, "customer_history_merge")
     target = f"{run}/customer_history"
-    write_table(w.customer_versions, target)
-    return merge_customer_changes(spark, target, w.customer_rows, run_ts, 30)
+    store_history(w.customer_versions, target)
+    return merge_into_history(spark, target, w.customer_rows, "customer_id", "signup_date", CUSTOMER_VERSIONS, run_ts)
 
 
 def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,9 +178,9 @@ def order_history_merge(
     """The order history after a first snapshot and a merge of the last thirty days of changes."""
     target = f"{new_run_dir(spark, 'order_history_merge')}/order_history"
     earlier = Warehouse(spark, source_dir, first_run, arrived_before=first_run).order_rows
-    write_table(first_order_history(earlier, first_run), target)
+    store_history(first_order_history(earlier, first_run), target)
     rows = readers.order_rows(spark, source_dir)
-    return merge_changes(spark, target, rows, "order_id", "order_date", ORDER_VERSIONS, run_ts)
+    return merge_into_history(spark, target, rows, "order_id", "order_date", ORDER_VERSIONS, run_ts)
 
 
 def analyse_versions(spark: SparkSession, history: DataFrame, run_ts: str, job: str) -> DataFrame:

@@ -115,6 +115,12 @@ def table_path(spark: SparkSession, target: str, as_of: str | dt.datetime | None
     return f"{target.rstrip('/')}_versions/{complete[-1]}" if complete else target
 
 
+def table_version(spark: SparkSession, target: str) -> int:
+    """How often a table has been replaced since it was created."""
+    complete = _versions(spark, target)[1]
+    return int(complete[-1][:12]) if complete else 0
+
+
 def _time_label(at: str | dt.datetime) -> str:
     return instant(at).strftime("%Y%m%dT%H%M%S%f")
 

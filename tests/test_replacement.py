@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from martworks.operators.quality import Rule, split_by_rules
 from martworks.plans.incremental_jobs import continuation_base, incremental_append
 from martworks.plans.marts import with_order_sequence
 from martworks.plans.history_jobs import merge_customer_changes
+from martworks.plans.stored_history import merge_into_history, read_history, store_history
 from martworks.session import work_dir
 from martworks.sources import readers
 from martworks.sources.schemas import CUSTOMER_VERSIONS
@@ -135,3 +138,24 @@ def test_clean_rows_keep_their_columns(spark):
     clean, bad = split_by_rules(spark.range(5), rules)
     assert clean.columns == ["id"] and sorted(r.id for r in clean.collect()) == [3, 4]
     assert sorted((r.id, r.failed_rules) for r in bad.collect()) == [(0, [1]), (1, [1]), (2, [1])]
+
+
+def test_merges_leave_closed_versions_alone(spark, odd):
+    target, whole = (f"{work_dir(spark, 'split')}/history" for _ in range(2))
+    history, changes = readers.customer_versions(spark, odd), readers.customer_rows(spark, odd)
+    store_history(history, target)
+    write_table(history, whole)
+
+    def files() -> dict[str, float]:
+        return {f: os.stat(f).st_mtime_ns for f in glob(f"{target.removeprefix('file:')}/closed/*/*.parquet")}
+
+    merge = lambda: merge_into_history(spark, target, changes, "customer_id", "signup_date", CUSTOMER_VERSIONS, RUN)
+    before = files()
+    expected = bag(merge_customer_changes(spark, whole, changes, RUN))
+    assert bag(merge()) == expected and expected != bag(history)
+    assert before.items() <= files().items(), "closed files are as they were"
+    assert bag(merge()) == expected, "a replay changes nothing"
+    # What a merge that stopped before replacing the open versions left behind doesn't count.
+    history.where("valid_to IS NOT NULL").write.parquet(f"{target}/closed/merge=3")
+    assert bag(read_history(spark, target, CUSTOMER_VERSIONS)) == expected
+    assert bag(merge()) == expected
