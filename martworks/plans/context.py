@@ -95,7 +95,9 @@ class Warehouse:
     def facts_from(self, details: DataFrame, predicate=None, base: DataFrame | None = None) -> DataFrame:
         """Order facts over ``details``. The numbering reads the details twice (chunk totals
         and rows), so they are first stored in the shared work folder and read back:
-        computed once, and a lost executor never recomputes the reductions behind them."""
+        computed once, and a lost executor never recomputes the reductions behind them. Only
+        columns that the facts keep are stored."""
+        details = details.select(*[c for c in details.columns if c in marts.ORDER_FACTS_COLUMNS])
         stored = f"{work_dir(self.spark, 'order_details')}/order_details"
         write_table(details, stored)
         details = read_back(self.spark, stored, details.schema)

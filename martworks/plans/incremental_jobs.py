@@ -225,7 +225,8 @@ def refresh_summary_dates(
     """
     schema = read_back(spark, target, fresh.schema).schema
     changed = changed_dates.select("order_date").where(F.col("order_date").isNotNull()).distinct()
-    new_rows = fresh.join(changed, "order_date", "left_semi")
+    # Stored, as the rows are computed once but written and asked for their dates.
+    new_rows = store(spark, fresh.join(changed, "order_date", "left_semi"), f"{new_run_dir(spark, 'fresh-summary')}/rows")
     replace_partitions(new_rows.select(*schema.fieldNames()), target, ["order_date"])
     emptied = changed.join(new_rows.select("order_date").distinct(), "order_date", "left_anti")
     # One value per emptied partition: bounded by the number of dates, never by rows.

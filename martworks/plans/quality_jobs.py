@@ -7,13 +7,14 @@ the same jobs that store them, so a report that names no built table never build
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators import quality as Q
-from martworks.plans import history_jobs, mart_jobs
-from martworks.plans.context import Warehouse, new_run_dir, store
+from martworks.plans import history_jobs, mart_jobs, marts
+from martworks.plans.context import RUN_TS, Warehouse, new_run_dir, store
 from martworks.sources.writers import write_table
 
 INPUT_TABLES = ("customer_rows", "order_rows", "customer_versions")
@@ -24,20 +25,26 @@ BUILT_TABLES = (
 
 
 def table_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame | Callable[[], DataFrame]]:
-    """Input tables as they are, and builders of every checked warehouse table."""
+    """Input tables as they are, and builders of every checked warehouse table.
+
+    Tables that others are built from are stored once and shared.
+    """
     w = Warehouse(spark, source_dir)
+    facts = cache(lambda: mart_jobs.order_facts(spark, source_dir))
+    details = cache(lambda: mart_jobs.order_details(spark, source_dir))
+    history = cache(lambda: history_jobs.customer_history_merge(spark, source_dir))
     return {
         "customer_rows": w.customer_rows,
         "order_rows": w.order_rows,
         "customer_versions": w.customer_versions,
         "customer_orders": lambda: mart_jobs.customer_orders(spark, source_dir),
-        "order_details": lambda: mart_jobs.order_details(spark, source_dir),
-        "customer_summary": lambda: mart_jobs.customer_summary(spark, source_dir),
-        "order_facts": lambda: mart_jobs.order_facts(spark, source_dir),
-        "daily_kpis": lambda: mart_jobs.daily_kpis(spark, source_dir),
-        "customer_history": lambda: history_jobs.customer_history_merge(spark, source_dir),
+        "order_details": details,
+        "customer_summary": lambda: marts.customer_summary(details()),
+        "order_facts": facts,
+        "daily_kpis": lambda: marts.daily_kpis(facts()),
+        "customer_history": history,
         "order_history": lambda: history_jobs.order_history(spark, source_dir),
-        "version_analysis": lambda: history_jobs.version_analysis_after_merge(spark, source_dir),
+        "version_analysis": lambda: history_jobs.analyse_versions(spark, history(), RUN_TS, "version_analysis"),
     }
 
 

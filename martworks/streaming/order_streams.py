@@ -97,8 +97,9 @@ def upsert_newest(spark: SparkSession, batch: DataFrame, target: str, staging_ro
             raise
         has_table = False
     if has_table:
-        blocks = incoming.select("order_block").distinct()
-        current = stored.join(blocks, "order_block", "left_semi").withColumn("_prio", F.lit(0))
+        # One number per block of ids; as a filter on the partitions it keeps the others unread.
+        blocks = [r[0] for r in incoming.select("order_block").distinct().collect()]
+        current = stored.where(F.col("order_block").isin(blocks)).withColumn("_prio", F.lit(0))
         merged_in = incoming.unionByName(current.select(*incoming.columns))
     else:
         merged_in = incoming
