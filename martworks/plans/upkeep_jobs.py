@@ -129,7 +129,7 @@ def quality_trend(spark: SparkSession, source_dir: str, second_run: str = BATCH_
     """Check failures month by month, from one run over the earlier rows and one over the later ones."""
     w = Warehouse(spark, source_dir)
     tables = {"customer_rows": w.customer_rows, "order_rows": w.order_rows}
-    rules = [r for r in Q.load_rules(w.check_rules, tables=list(tables)) if r.check_type in (*Q.ROW_LEVEL_CHECKS, "unique")]
+    rules = [r for r in Q.load_rules(w.check_rules, tables=list(tables)) if r.column_name and r.check_type in (*Q.ROW_LEVEL_CHECKS, "unique")]
     root, later = new_run_dir(spark, "quality_trend"), F.col("loaded_at") >= ts_lit(second_run)
     for loaded in (~later, later):
         results = record_checks(spark, root, {name: rows.where(loaded) for name, rows in tables.items()}, rules)

@@ -7,9 +7,12 @@ import decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from martworks.operators import quality as Q
 from martworks.plans import quality_jobs
+from martworks.plans.context import Warehouse
+from martworks.sources import readers
 from tests.conftest import INPUT_TABLES
 
 
@@ -143,3 +146,24 @@ def test_single_rule(spark, rule, rows, status):
     df = spark.createDataFrame(rows, "x bigint")
     report = Q.quality_report(spark, {"t": df}, [rule]).collect()
     assert report[0]["status"] == status
+
+
+def test_rule_without_a_column_is_an_error(spark):
+    rules = [Q.Rule(n, n, "t", None, kind) for n, kind in enumerate(("not_null", "unique", "between", "type"))]
+    rules.append(Q.Rule(9, 9, "t", "id", "not_null"))
+    report = {r.rule_id: (r.failures, r.status) for r in Q.quality_report(spark, {"t": spark.range(3)}, rules).collect()}
+    assert report == {n: (None, "error") for n in range(4)} | {9: (0, "pass")}
+
+
+def test_marts_and_critical_reports_agree(spark, odd):
+    """Both grade the same tables, so rules in both reports have the same result."""
+    built = {r.rule_id: r for r in quality_jobs.quality_report_marts(spark, odd).collect()}
+    inputs = {r.rule_id: r for r in quality_jobs.quality_report_sources(spark, odd).collect()}
+    declared = [r for r in readers.check_rules(spark, odd).collect()]
+    assert built.keys() == {r.rule_id for r in declared if r.table_name in quality_jobs.BUILT_TABLES}
+    critical = quality_jobs.quality_report_critical(spark, odd).collect()
+    assert {r.rule_id for r in critical} == {r.rule_id for r in declared if "critical" in r.tags}
+    assert all(r == (built | inputs)[r.rule_id] for r in critical)
+    summary = Warehouse(spark, odd).customer_summary
+    for rule in (r for r in declared if r.table_name == "customer_summary" and r.check_type == "not_null" and r.column_name):
+        assert built[rule.rule_id].failures == summary.where(F.col(rule.column_name).isNull()).count()
