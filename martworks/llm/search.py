@@ -1,11 +1,15 @@
 """Exact BM25 top-k search with block-max pruning over sharded inverted indexes.
 
-Documents are dealt into shards. A shard's index keeps, for each term, the greatest
-weight it reaches in every block of documents. These bounds add up to the most that any
-document of a block can score for a query. Blocks are evaluated in order of their bound,
-and all blocks whose bound lies below the k-th best score found so far are skipped,
-which loses no result. Term weights come from the whole corpus, so scores of different
-shards compare, and merging the shards' best k gives the exact answer.
+Documents are dealt into shards. The most frequent words hold most postings, so a shard
+keeps their weights as rows of a table, one row for each document, and the greatest
+weight in every block of documents. Posting lists hold all other words. As in WAND, the
+lists of the rarer words are read first. What a block's documents gain from them, plus the
+block's greatest weights for the frequent words, is the most that any of its documents can
+score. Blocks that can't reach the k-th best score found so far are skipped, which loses no
+result. Queries with like words are answered together, as they need much the same blocks.
+
+Word weights come from the whole corpus, so scores of different shards compare, and
+merging the shards' best k gives the exact answer.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +26,28 @@ from pyspark.sql import functions as F
 from martworks.llm.rows import stored
 
 K1, B = 1.2, 0.75
-BLOCK = 32
+BLOCK = 16
 #: Documents in a shard on average; bounds the memory of a task.
-SHARD_DOCS = 12_000
-
-
-def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct words of a text (A-Z lower-cased), and how often each occurs."""
-    words = text.lower().split() if text else []
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64), return_counts=True)
+SHARD_DOCS = 16_000
+#: The most frequent words go by a short number, and the first of these have table columns.
+NUMBERED, COLUMNS = 1 << 15, 512
+#: Queries answered together.
+TOGETHER = 256
+#: Relative error allowed for sums of single-precision weights when blocks are skipped.
+SLACK = 1e-4
+
+
+def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each text (A-Z lower-cased): hashes, how often each occurs, and list offsets."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").cast(pa.string(), safe=False)))
+    coded = words.flatten().dictionary_encode()
+    known = [w.as_buffer() for w in coded.dictionary.cast(pa.binary())]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)) >> np.uint64(1)
+    codes, owner = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+    filled = (np.fromiter(map(len, known), np.int64, len(known)) > 0)[codes] if len(codes) else np.empty(0, bool)
+    width = max(len(known), 1)
+    found, counts = np.unique(owner[filled] * width + codes[filled], return_counts=True)
+    return hashes.astype(np.int64)[found % width], counts, np.searchsorted(found, np.arange(len(texts) + 1) * width)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -37,55 +55,81 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _kth(values: np.ndarray, k: int) -> float:
+    return float(np.partition(values, -k)[-k]) if len(values) >= k else 0.0
+
+
 class Index:
-    """The inverted index of one shard."""
+    """The inverted index of one shard. Words below ``COLUMNS`` are columns of its table."""
 
     def __init__(self, ids: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], mean: float):
         lengths = np.array([c.sum() for c in counts], float)
-        order = np.lexsort((ids, lengths))  # blocks of like lengths have tighter bounds
+        order = np.lexsort((ids, lengths, [t.min() for t in terms]))  # like documents have tighter bounds
+        self.blocks = -(-len(ids) // BLOCK)
         self.ids = ids[order]
-        sizes = np.array([len(terms[i]) for i in order])
-        docs = np.repeat(np.arange(len(order), dtype=np.int32), sizes)
-        flat, often = (np.concatenate([x[i] for i in order] + [np.empty(0, int)]) for x in (terms, counts))
-        weight = (K1 + 1) * often / (often + K1 * (1 - B + B * np.repeat(lengths[order], sizes) / max(mean, 1e-9)))
+        docs = np.repeat(np.arange(len(order)), [len(terms[i]) for i in order])
+        flat, often = (np.concatenate([x[i] for i in order]) for x in (terms, counts))
+        weights = (K1 + 1) * often / (often + K1 * (1 - B + B * lengths[order][docs] / mean))
+        column = flat < COLUMNS
+        # Two single-precision tables hold a weight and what rounding took from it.
+        self.table, self.rest = (np.zeros((self.blocks * BLOCK, COLUMNS), np.float32) for _ in range(2))
+        at = docs[column], flat[column]
+        self.table[at] = weights[column]
+        self.rest[at] = weights[column] - self.table[at]
+        self.most = self.table.reshape(self.blocks, BLOCK, COLUMNS).max(1)
+        docs, weights, flat = docs[~column], weights[~column], flat[~column]
         by_term = np.argsort(flat, kind="stable")
-        self.docs, self.weights, flat = docs[by_term], weight[by_term], flat[by_term]
-        first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]]) if len(flat) else np.empty(0, int)
-        self.terms = flat[first]
-        block = self.docs // BLOCK
-        start = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (flat[1:] != flat[:-1])]) if len(flat) else first
-        self.block, self.start, self.size = block[start], start, np.diff(np.r_[start, len(flat)])
-        self.most = np.maximum.reduceat(self.weights, start) if len(flat) else self.weights
-        self.term_blocks = np.r_[np.searchsorted(start, first), len(start)]
-
-    def top(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents; ties go to the smaller id."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, values = at[known], values[known]
-        if not len(at):
-            return self.ids[:0], np.empty(0)
-        sizes = self.term_blocks[at + 1] - self.term_blocks[at]
-        blocks, value = _ranges(self.term_blocks[at], sizes), np.repeat(values, sizes)
-        owner = self.block[blocks]
-        bound = np.bincount(owner, self.most[blocks] * value)
-        order = np.argsort(-bound, kind="stable")
-        scores, floor, done, step = np.zeros(len(self.ids)), 0.0, 0, 4
-        best = np.empty(0, int)
-        while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= floor - 1e-9:
-            chosen = np.zeros(len(bound), bool)
-            part = order[done : done + step]
-            chosen[part[bound[part] >= floor - 1e-9]] = True
-            mine = chosen[owner]
-            places = _ranges(self.start[blocks[mine]], self.size[blocks[mine]])
-            weights = self.weights[places] * np.repeat(value[mine], self.size[blocks[mine]])
-            scores += np.bincount(self.docs[places], weights, len(scores))
-            found = np.flatnonzero(np.repeat(chosen, BLOCK)[: len(scores)])
-            best = np.concatenate([best, found[scores[found] > 0]])
-            best = best[np.lexsort((self.ids[best], -scores[best]))][:k]
-            floor = scores[best[-1]] if len(best) == k else 0.0
-            done, step = done + step, step * 4
-        return self.ids[best], scores[best]
+        self.docs, self.weights = docs[by_term], weights[by_term]
+        self.terms, start = np.unique(flat[by_term], return_index=True)
+        self.start = np.r_[start, len(flat)]
+
+    def _listed(self, owner: np.ndarray, terms: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+        """What each document scores for the words with posting lists, for each of ``n`` queries."""
+        width = self.blocks * BLOCK
+        at = np.searchsorted(self.terms, terms)
+        known = np.flatnonzero(np.r_[self.terms, -1][at] == terms)
+        at = at[known]
+        sizes = self.start[at + 1] - self.start[at]
+        places = _ranges(self.start[at], sizes)
+        cells = self.docs[places] + np.repeat(owner[known] * width, sizes)
+        return np.bincount(cells, self.weights[places] * np.repeat(values[known], sizes), n * width).reshape(n, self.blocks, BLOCK)
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the best ``k`` documents for each query's words and their values; ties go to the smaller id."""
+        n = len(queries)
+        owner = np.repeat(np.arange(n), [len(t) for t, _ in queries])
+        terms, values = (np.concatenate([q[i] for q in queries]) for i in (0, 1))
+        column = terms < COLUMNS
+        asked = np.zeros((n, COLUMNS))
+        asked[owner[column], terms[column]] = values[column]
+        short = asked.astype(np.float32)
+        listed = self._listed(owner[~column], terms[~column], values[~column], n)
+        bound = short @ self.most.T + listed.max(2)
+
+        table = self.table.reshape(self.blocks, BLOCK, COLUMNS)
+        first = min(self.blocks, 1 + -(-k // BLOCK))
+        best = np.argpartition(-bound, first - 1, axis=1)[:, :first]
+        floor = np.array([_kth((listed[i, b] + table[b] @ short[i]).ravel(), k) for i, b in enumerate(best)]) * (1 - SLACK)
+        needed = np.flatnonzero((bound * (1 + SLACK) >= floor[:, None]).any(0))
+        rows = (needed[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        scores = short @ self.table[rows].T
+        scores += listed.reshape(n, -1)[:, rows]
+        for i in range(n):
+            near = np.flatnonzero((scores[i] >= floor[i]) & (scores[i] > 0))
+            near = rows[near[scores[i, near] >= _kth(scores[i, near], k) * (1 - SLACK)]]
+            exact = listed[i].ravel()[near] + ((self.table[near] + self.rest[near].astype(float)) * asked[i]).sum(1)
+            order = np.lexsort((self.ids[near], -exact))[:k]
+            yield self.ids[near[order]], exact[order]
+
+
+def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with each word; a row without a word counts the texts that have any, and all their words."""
+    for batch in batches:
+        terms, counts, offsets = term_counts(batch.column(0))
+        found, docs = np.unique(terms, return_counts=True)
+        filled = int((np.diff(offsets) > 0).sum())
+        columns = [pa.array([*found.tolist(), None], pa.int64()), pa.array(np.r_[docs, filled]), pa.array(np.r_[docs * 0, counts.sum()].astype(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "docs", "words"])
 
 
 def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
@@ -94,58 +138,72 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
     The rows of ``docs(doc_id, text)`` that meet the condition ``is_query`` are the
     queries, with all their distinct words; all rows with an id are searched. Equal
     scores rank by id. NULL and empty texts find nothing and are never found; repeated
-    rows count as documents, and queries with the same id and words are asked once.
+    rows count as documents. Queries with the same words are asked once, and each id gets
+    the answer; an id with several texts gets one for each.
     """
+    spark = docs.sparkSession
+    docs = docs.where("doc_id is not null")
+    text = F.col("text").cast("binary").alias("text")
+    counted = docs.select(text).mapInArrow(_word_statistics, "term long, docs long, words long")
+    holders = stored(counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")), "search-words")
+    total, words = holders.where("term is null").agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    mean, shards = max(words, 1) / max(total, 1), max(1, -(-total // SHARD_DOCS))
+    holders = holders.where("term is not null").select("term", "docs")
+    frequent = np.array([r.term for r in holders.orderBy(F.desc("docs"), "term").limit(NUMBERED).collect()], np.int64)
+    number = np.argsort(frequent)
+    hashes = np.r_[frequent[number], -1]
+
+    @F.arrow_udf("terms array<long>, counts array<int>")
+    def numbered(texts: pa.Array) -> pa.Array:
+        terms, counts, offsets = term_counts(texts)
+        at = np.searchsorted(hashes[:-1], terms)
+        terms = np.where(hashes[at] == terms, np.r_[number, -1][at], terms)
+        lists = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(x)) for x in (terms, counts.astype(np.int32))]
+        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
+
+    def rows(of: DataFrame) -> DataFrame:
+        found = of.select(F.col("doc_id").cast("long").alias("doc_id"), numbered(text).alias("t"))
+        return found.select("doc_id", "t.terms", "t.counts").where("size(terms) > 0")
+
+    queries = stored(rows(docs.where(is_query)).select("doc_id", F.xxhash64(F.array_sort("terms")).alias("query"), "terms"), "search-queries")
+    names = spark.createDataFrame(pa.table({"number": np.arange(len(frequent)), "term": frequent}))
+    held = holders.join(names, "term", "left").select(F.coalesce("number", "term").alias("term"), "docs")
+    asked = queries.groupBy("query").agg(F.first("terms").alias("terms")).select("query", F.explode("terms").alias("term"))
+    asked = asked.join(held, "term").groupBy("query").agg(F.collect_list(F.struct("term", F.col("docs").cast("int").alias("docs"))).alias("t"))
 
-    @F.arrow_udf("terms array<long>, counts array<long>")
-    def counted(text: pa.Array) -> pa.Array:
-        found = [term_counts(t) for t in text.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.list_(pa.int64())) for i in (0, 1)], ["terms", "counts"])
-
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), counted(F.col("text").cast("binary")).alias("t"))
-    rows = stored(rows.select("doc_id", "t.terms", "t.counts"), "search-terms").where("size(terms) > 0")
-    words = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    total, mean = rows.agg(F.count("*"), F.coalesce(F.avg(words), F.lit(1.0))).first()
-    shards = max(1, -(-total // SHARD_DOCS))
-
-    queries = rows.where(is_query).select("doc_id", "terms").distinct()
-    asked = queries.select("doc_id", F.xxhash64("terms").alias("text"), F.explode("terms").alias("term"))
-    holders = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    value = F.log(1 + (total - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    asked = asked.join(holders, "term").groupBy("doc_id", "text").agg(F.sort_array(F.collect_list(F.struct("term", value.alias("value")))).alias("t"))
-    asked = stored(asked.select("doc_id", F.col("t.term").alias("terms"), F.col("t.value").alias("values")), "search-queries")
-
-    none = F.lit(None)
-    indexed = rows.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), "doc_id", "terms", "counts",
-        none.cast("array<double>").alias("values"),
-    )
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-    sent = asked.select(every, F.lit(1).alias("kind"), "doc_id", "terms", none.cast("array<long>").alias("counts"), "values")
+    indexed = rows(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), F.col("doc_id").alias("id"), "terms", "counts")
+    sent = asked.select(every, F.lit(1).alias("kind"), F.col("query").alias("id"), F.col("t.term").alias("terms"), F.col("t.docs").alias("counts"))
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's documents come first, then its queries; only the index stays in memory."""
-        shard, index, held = None, None, []
+        shard, index, held, waiting = None, None, [], []
+
+        def answers() -> Iterator[pa.RecordBatch]:
+            nonlocal index, held, waiting
+            if waiting and index is None and held:
+                index, held = Index(np.array([h[0] for h in held], np.int64), [h[1] for h in held], [h[2] for h in held], mean), []
+            if waiting and index is not None:
+                found = list(index.top([(t, np.log(1 + (total - d + 0.5) / (d + 0.5))) for _, t, d in waiting], k))
+                ids = np.repeat([w[0] for w in waiting], [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, *(np.concatenate([f[j] for f in found]) for j in (0, 1)))], ["query", "doc_id", "score"])
+            waiting = []
+
         for batch in batches:
-            out = []
-            column = {n: batch.column(n) for n in batch.schema.names}
-            keys, kinds, ids = (column[n].to_numpy() for n in ("shard", "kind", "doc_id"))
-            lists = {n: (column[n].offsets.to_numpy(), column[n].values.to_numpy()) for n in ("terms", "counts", "values")}
-            cut = lambda name, i: lists[name][1][lists[name][0][i] : lists[name][0][i + 1]]
+            keys, kinds, ids = (batch.column(i).to_numpy() for i in range(3))
+            lists = [(batch.column(i).offsets.to_numpy(), batch.column(i).values.to_numpy()) for i in (3, 4)]
             for i in range(batch.num_rows):
                 if keys[i] != shard:
+                    yield from answers()
                     shard, index, held = keys[i], None, []
-                if not kinds[i]:
-                    held.append((ids[i], cut("terms", i).copy(), cut("counts", i).copy()))
-                    continue
-                if index is None:
-                    index, held = Index(np.array([h[0] for h in held], np.int64), [h[1] for h in held], [h[2] for h in held], mean), []
-                found, scores = index.top(cut("terms", i), cut("values", i), k)
-                out.append((np.full(len(found), ids[i]), found, scores))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([o[j] for o in out])) for j in range(3)], ["query_id", "doc_id", "score"])
-
-    near = indexed.unionByName(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "kind")
-    found = near.mapInArrow(answered, "query_id long, doc_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+                row = (ids[i], *(values[at[i] : at[i + 1]].copy() for at, values in lists))
+                (waiting if kinds[i] else held).append(row)
+                if len(waiting) == TOGETHER:
+                    yield from answers()
+        yield from answers()
+
+    near = indexed.unionByName(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "kind", F.array_min("terms"))
+    found = near.mapInArrow(answered, "query long, doc_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return queries.select(F.col("doc_id").alias("query_id"), "query").distinct().join(found, "query").select("query_id", "rank", "doc_id", "score")

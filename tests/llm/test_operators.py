@@ -267,6 +267,23 @@ def test_search_equals_full_scoring(rows, docs, no_docs, monkeypatch):
     assert search.search(no_docs, F.lit(True)).count() == 0
 
 
+def test_search_is_the_same_for_any_index_layout(spark, docs, monkeypatch):
+    """Shards, blocks, batches and the split into table and posting lists change no result."""
+    found = []
+    for shard, block, columns, together in ((1000, 16, 512, 256), (7, 2, 5, 3), (20, 1, 0, 1)):
+        for name, value in {"SHARD_DOCS": shard, "BLOCK": block, "COLUMNS": columns, "TOGETHER": together}.items():
+            monkeypatch.setattr(search, name, value)
+        found.append(sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in search.search(docs, F.lit(True), 3).collect()))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_search_answers_each_text_of_an_id(spark):
+    rows = [(1, "red green"), (1, "blue"), (2, "Red GREEN"), (3, "blue\x0bblue"), (4, "none of these")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("rank", F.lit("x"))
+    got = search.search(docs, F.col("doc_id") == 1, 2).collect()
+    assert sorted((r["rank"], r.doc_id) for r in got) == [(1, 1), (1, 3), (2, 1), (2, 2)]
+
+
 def test_url_rules(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/de/", "block")]
     urls = ["http://a.org/x", "https://EXAMPLE.org/es/1?q=://b.com/de/", "http://www.example.org/en/12", "http://example.org/en/2", "ftp://x.com/de/#f",
