@@ -28,15 +28,24 @@ from martworks.llm.rows import stored
 K1, B = 1.2, 0.75
 BLOCK = 16
 #: Documents in a shard on average; bounds the memory of a task.
-SHARD_DOCS = 16_000
+SHARD_DOCS = 10_000
 #: The most frequent words go by a short number, and the first of these have table columns.
 NUMBERED, COLUMNS = 1 << 15, 512
 #: Queries answered together.
-TOGETHER = 256
+TOGETHER = 64
+#: Bytes of text split into words at a time.
+SLICE = 3_000_000
 #: Relative error allowed for sums of single-precision weights when blocks are skipped.
 SLACK = 1e-4
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of consecutive texts of about ``SLICE`` bytes; a longer text is one of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // SLICE
+    starts = np.r_[0, np.flatnonzero(np.diff(sizes)) + 1, len(texts)] if len(texts) else [0, 0]
+    return (texts[a:b] for a, b in zip(starts[:-1], starts[1:]))
+
+
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of each text (A-Z lower-cased): hashes, how often each occurs, and list offsets."""
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").cast(pa.string(), safe=False)))
@@ -67,7 +76,7 @@ class Index:
         order = np.lexsort((ids, lengths, [t.min() for t in terms]))  # like documents have tighter bounds
         self.blocks = -(-len(ids) // BLOCK)
         self.ids = ids[order]
-        docs = np.repeat(np.arange(len(order)), [len(terms[i]) for i in order])
+        docs = np.repeat(np.arange(len(order), dtype=np.int32), [len(terms[i]) for i in order])
         flat, often = (np.concatenate([x[i] for i in order]) for x in (terms, counts))
         weights = (K1 + 1) * often / (often + K1 * (1 - B + B * lengths[order][docs] / mean))
         column = flat < COLUMNS
@@ -124,8 +133,8 @@ class Index:
 
 def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with each word; a row without a word counts the texts that have any, and all their words."""
-    for batch in batches:
-        terms, counts, offsets = term_counts(batch.column(0))
+    for texts in (part for batch in batches for part in slices(batch.column(0))):
+        terms, counts, offsets = term_counts(texts)
         found, docs = np.unique(terms, return_counts=True)
         filled = int((np.diff(offsets) > 0).sum())
         columns = [pa.array([*found.tolist(), None], pa.int64()), pa.array(np.r_[docs, filled]), pa.array(np.r_[docs * 0, counts.sum()].astype(np.int64))]
@@ -153,14 +162,17 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
     number = np.argsort(frequent)
     hashes = np.r_[frequent[number], -1]
 
-    @F.arrow_udf("terms array<long>, counts array<int>")
-    def numbered(texts: pa.Array) -> pa.Array:
+    def renamed(texts: pa.Array) -> pa.Array:
         terms, counts, offsets = term_counts(texts)
         at = np.searchsorted(hashes[:-1], terms)
         terms = np.where(hashes[at] == terms, np.r_[number, -1][at], terms)
         lists = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(x)) for x in (terms, counts.astype(np.int32))]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
+    @F.arrow_udf("terms array<long>, counts array<int>")
+    def numbered(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([renamed(part) for part in slices(texts)])
+
     def rows(of: DataFrame) -> DataFrame:
         found = of.select(F.col("doc_id").cast("long").alias("doc_id"), numbered(text).alias("t"))
         return found.select("doc_id", "t.terms", "t.counts").where("size(terms) > 0")
