@@ -150,7 +150,6 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
     rows count as documents. Queries with the same words are asked once, and each id gets
     the answer; an id with several texts gets one for each.
     """
-    spark = docs.sparkSession
     docs = docs.where("doc_id is not null")
     text = F.col("text").cast("binary").alias("text")
     counted = docs.select(text).mapInArrow(_word_statistics, "term long, docs long, words long")
@@ -158,7 +157,8 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
     total, words = holders.where("term is null").agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     mean, shards = max(words, 1) / max(total, 1), max(1, -(-total // SHARD_DOCS))
     holders = holders.where("term is not null").select("term", "docs")
-    frequent = np.array([r.term for r in holders.orderBy(F.desc("docs"), "term").limit(NUMBERED).collect()], np.int64)
+    most = holders.orderBy(F.desc("docs"), "term").limit(NUMBERED).collect()
+    frequent, spread = (np.array([r[i] for r in most], np.int64) for i in (0, 1))
     number = np.argsort(frequent)
     hashes = np.r_[frequent[number], -1]
 
@@ -178,15 +178,19 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
         return found.select("doc_id", "t.terms", "t.counts").where("size(terms) > 0")
 
     queries = stored(rows(docs.where(is_query)).select("doc_id", F.xxhash64(F.array_sort("terms")).alias("query"), "terms"), "search-queries")
-    names = spark.createDataFrame(pa.table({"number": np.arange(len(frequent)), "term": frequent}))
-    held = holders.join(names, "term", "left").select(F.coalesce("number", "term").alias("term"), "docs")
     asked = queries.groupBy("query").agg(F.first("terms").alias("terms")).select("query", F.explode("terms").alias("term"))
-    asked = asked.join(held, "term").groupBy("query").agg(F.collect_list(F.struct("term", F.col("docs").cast("int").alias("docs"))).alias("t"))
+    # Every shard knows how many texts hold a numbered word, so only the others carry it.
+    known = F.coalesce("docs", F.lit(0)).cast("int").alias("docs")
+    asked = asked.join(holders, "term", "left").groupBy("query").agg(F.collect_list(F.struct("term", known)).alias("t"))
 
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
     indexed = rows(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), F.col("doc_id").alias("id"), "terms", "counts")
     sent = asked.select(every, F.lit(1).alias("kind"), F.col("query").alias("id"), F.col("t.term").alias("terms"), F.col("t.docs").alias("counts"))
 
+    def value(terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        docs = np.where(terms < len(spread), spread[np.minimum(terms, len(spread) - 1)], docs)
+        return np.log(1 + (total - docs + 0.5) / (docs + 0.5))
+
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's documents come first, then its queries; only the index stays in memory."""
         shard, index, held, waiting = None, None, [], []
@@ -196,7 +200,7 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
             if waiting and index is None and held:
                 index, held = Index(np.array([h[0] for h in held], np.int64), [h[1] for h in held], [h[2] for h in held], mean), []
             if waiting and index is not None:
-                found = list(index.top([(t, np.log(1 + (total - d + 0.5) / (d + 0.5))) for _, t, d in waiting], k))
+                found = list(index.top([(t, value(t, d)) for _, t, d in waiting], k))
                 ids = np.repeat([w[0] for w in waiting], [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, *(np.concatenate([f[j] for f in found]) for j in (0, 1)))], ["query", "doc_id", "score"])
             waiting = []
@@ -214,7 +218,7 @@ def search(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
                     yield from answers()
         yield from answers()
 
-    near = indexed.unionByName(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "kind", F.array_min("terms"))
+    near = indexed.unionByName(sent).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "kind", F.array_min("terms"))
     found = near.mapInArrow(answered, "query long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     found = found.withColumn("rank", rank).where(F.col("rank") <= k)

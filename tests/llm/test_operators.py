@@ -270,8 +270,8 @@ def test_search_equals_full_scoring(rows, docs, no_docs, monkeypatch):
 def test_search_is_the_same_for_any_index_layout(spark, docs, monkeypatch):
     """Shards, blocks, batches and the split into table and posting lists change no result."""
     found = []
-    for shard, block, columns, together, size in ((1000, 16, 512, 256, 10**6), (7, 2, 5, 3, 900), (20, 1, 0, 1, 1)):
-        for name, value in {"SHARD_DOCS": shard, "BLOCK": block, "COLUMNS": columns, "TOGETHER": together, "SLICE": size}.items():
+    for shard, block, columns, together, size, numbered in ((1000, 16, 512, 256, 10**6, 1000), (7, 2, 5, 3, 900, 20), (20, 1, 0, 1, 1, 1)):
+        for name, value in {"SHARD_DOCS": shard, "BLOCK": block, "COLUMNS": columns, "TOGETHER": together, "SLICE": size, "NUMBERED": numbered}.items():
             monkeypatch.setattr(search, name, value)
         found.append(sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in search.search(docs, F.lit(True), 3).collect()))
     assert found[0] and found[0] == found[1] == found[2]
