@@ -63,6 +63,19 @@ def test_one_customer_with_most_rows(spark):
         assert_same_rows(got.select("customer_id", "order_id", "order_sequence", "running_total"), want)
 
 
+def test_rows_that_are_not_numbered_stay_out_of_the_windows(spark):
+    """An incremental run orders only its own rows, and its totals still cover all of them."""
+    rows = [(1, "2026-01-01", 1, 5), (1, "2026-01-03", 2, 7), (None, "2026-01-03", 3, 1), (None, None, 4, 2), (2, "2026-01-01", 5, 9)]
+    df = spark.createDataFrame(rows, "customer_id long, order_date string, order_id long, amount long")
+    for block in (1, 1 << 16):
+        recent = F.col("order_date") >= "2026-01-02"
+        got = sequence_and_running_total(df, "customer_id", "order_date", "order_id", "amount", keep=recent, totals=("n", "total"), block_size=block)
+        got = got.select("order_id", "order_sequence", "running_total", "n", "total")
+        assert_same_rows(got, [(2, 1, Decimal(7), 2, 12), (3, 1, Decimal(1), 2, 3)])
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" not in plan[: plan.index("Window")]
+
+
 def test_mean_is_rounded_once(spark):
     """50 cents over 10,001 rows are 0.0049995 each: 0.00, not 0.005 and then 0.01."""
     df = spark.range(10_001).select(F.when(F.col("id") < 50, 1).otherwise(0).cast("decimal(20,2)").alias("x"))
