@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martworks.llm import divergence
@@ -58,6 +59,13 @@ def test_divergence_equals_a_plain_count(spark, monkeypatch, small):
     assert Counter(map(tuple, got.collect())) == expected(rows, 25, 6)
 
 
+def test_a_pair_has_one_name_whatever_the_order_of_its_sources():
+    sides = [{"lang": "en", "terms": 3, "low": 0, "high": 1, "source": s, "pack": i % 2, "total": 20 + i, "vector": [{"id": 1 + i % 3, "count": 4}]} for i, s in enumerate("cabd")]
+    one, other = (divergence.price_pairs(pa.Table.from_pylist(rows)).to_pylist() for rows in (sides, sides[::-1]))
+    assert {(r["a"], r["b"]) for r in one} == {("a", "b"), ("a", "c"), ("b", "d"), ("c", "d")}
+    assert sorted(map(str, one)) == sorted(map(str, other))
+
+
 def test_no_documents_give_no_rows(spark):
     assert divergence.audit(spark.createDataFrame([], SCHEMA)).count() == 0
 
