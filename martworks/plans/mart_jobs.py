@@ -70,7 +70,7 @@ def customer_summary_placeholders(spark: SparkSession, source_dir: str) -> DataF
 
 def store_facts(spark: SparkSession, w: Warehouse, target: str) -> DataFrame:
     """Build the order facts once and store them partitioned by order date."""
-    return store(spark, w.order_facts, target, ["order_date"])
+    return store(spark, w.order_facts, target, ["order_date"], grouped=True)
 
 
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def full_refresh_order_facts(spark: SparkSession, source_dir: str, target: str |
         target = f"{new_run_dir(spark, 'order_facts')}/order_facts"
         order_facts_incremental(spark, source_dir, target=target)
     facts = Warehouse(spark, source_dir).order_facts
-    return staged_replace(spark, facts, target, facts.schema, FACTS_PARTITIONS)
+    return staged_replace(spark, facts, target, facts.schema, FACTS_PARTITIONS, grouped=True)
 
 
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

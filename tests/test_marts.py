@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import rounded_mean
+from martworks.operators import sequence
 from martworks.operators.sequence import sequence_and_running_total
 
 from martworks.plans import mart_jobs, mart_sql
@@ -63,6 +64,19 @@ def test_one_customer_with_most_rows(spark):
         assert_same_rows(got.select("customer_id", "order_id", "order_sequence", "running_total"), want)
 
 
+@pytest.mark.parametrize("most", [sequence.DATE_ROWS, 90])
+def test_numbered_rows_lie_together_by_date(spark, monkeypatch, most):
+    """A table with a folder per date can be written without moving the rows again."""
+    monkeypatch.setattr(sequence, "DATE_ROWS", most)
+    rows = [(i % 7, None if i % 9 == 0 else f"2026-01-{1 + (i % 12) // 8}", i, 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "customer_id long, order_date string, order_id long, amount long")
+    got = sequence_and_running_total(df, "customer_id", "order_date", "order_id", "amount", block_size=8)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    places = got.withColumn("place", F.spark_partition_id()).groupBy("order_date").agg(F.count_distinct("place")).collect()
+    assert len(places) == 3 and all(n <= -(-300 // most) for _, n in places)
+    assert got.where("order_sequence = running_total").count() == 300
+
+
 def test_rows_that_are_not_numbered_stay_out_of_the_windows(spark):
     """An incremental run orders only its own rows, and its totals still cover all of them."""
     rows = [(1, "2026-01-01", 1, 5), (1, "2026-01-03", 2, 7), (None, "2026-01-03", 3, 1), (None, None, 4, 2), (2, "2026-01-01", 5, 9)]
