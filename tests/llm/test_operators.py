@@ -277,6 +277,16 @@ def test_search_is_the_same_for_any_index_layout(spark, docs, monkeypatch):
     assert found[0] and found[0] == found[1] == found[2]
 
 
+def test_search_stores_each_query_once_whatever_the_number_of_shards(docs, monkeypatch):
+    kept, stored = {}, search.stored
+    monkeypatch.setattr(search, "SHARD_DOCS", 5)
+    monkeypatch.setattr(search, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    search.search(docs, F.lit(True), 3)
+    assert kept["search-shards"].count() > 5
+    asked = kept["search-asked"].select(F.explode("ids").alias("query")).collect()
+    assert len(asked) == kept["search-queries"].select("query").distinct().count()
+
+
 def test_search_answers_each_text_of_an_id(spark):
     rows = [(1, "red green"), (1, "blue"), (2, "Red GREEN"), (3, "blue\x0bblue"), (4, "none of these")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("rank", F.lit("x"))
