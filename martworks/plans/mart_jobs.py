@@ -102,7 +102,7 @@ def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def placeholder_facts(w: Warehouse) -> DataFrame:
-    return w.facts_from(w.order_details_for(placeholders=True))
+    return w.facts_from(w.order_details_for(placeholders=True), by_date=False)
 
 
 def daily_kpis_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:

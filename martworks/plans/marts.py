@@ -192,6 +192,7 @@ def with_order_sequence(
     base: DataFrame | None = None,
     keep=None,
     totals: tuple[str, str] | None = None,
+    by_date: bool = True,
 ) -> DataFrame:
     """Add order_sequence, customer_running_total and is_first_order per customer.
 
@@ -210,6 +211,7 @@ def with_order_sequence(
         keep=keep,
         base=base,
         totals=totals,
+        by_date=by_date,
     )
     return out.withColumn("is_first_order", condition_flag(F.col("order_sequence") == 1))
 
@@ -222,6 +224,7 @@ def order_facts(
     base: DataFrame | None = None,
     vip: float = 500,
     regular: float = 200,
+    by_date: bool = True,
 ) -> DataFrame:
     """Order facts with lifetime totals, per-customer sequence and running total.
 
@@ -231,7 +234,8 @@ def order_facts(
 
     ``predicate`` is the incremental filter. It applies before the windows, so the
     sequence restarts within the kept rows unless ``base`` carries earlier totals,
-    while lifetime totals still cover every order.
+    while lifetime totals still cover every order. Facts of a full build lie together by
+    date for storing them so, unless ``by_date`` is false.
     """
     if summary is None:
         facts = with_order_sequence(
@@ -239,13 +243,14 @@ def order_facts(
             base,
             keep=predicate,
             totals=("customer_total_orders", "customer_total_revenue"),
+            by_date=by_date,
         )
         facts = facts.withColumn(
             "customer_total_revenue", F.col("customer_total_revenue").cast("decimal(20,2)")
         ).withColumn("customer_tier", customer_tier("customer_total_revenue", vip, regular))
     else:
         facts = attach_customer_totals(details, summary)
-        facts = with_order_sequence(facts, base, keep=predicate)
+        facts = with_order_sequence(facts, base, keep=predicate, by_date=by_date)
     return facts.withColumn("last_updated_at", ts_lit(run_ts)).select(*ORDER_FACTS_COLUMNS)
 
 

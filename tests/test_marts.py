@@ -47,8 +47,10 @@ def test_facts_types(spark, sf001):
     assert types["order_year"] == "int"
 
 
-def test_one_customer_with_most_rows(spark):
+@pytest.mark.parametrize("large", [sequence.KEY_ROWS, 100])
+def test_one_customer_with_most_rows(spark, monkeypatch, large):
     """The numbering is right for a customer that holds nearly all rows, in chunks of any size."""
+    monkeypatch.setattr(sequence, "KEY_ROWS", large)
     rows = [(7 if i % 10 else i // 10, f"2026-01-{i % 3 + 1:02d}", i, Decimal(i % 5)) for i in range(600)]
     rows += [(None, "2026-01-01", 900, Decimal(2)), (7, None, 901, None)]
     df = spark.createDataFrame(rows, "customer_id long, order_date string, order_id long, amount decimal(10,2)")
@@ -77,6 +79,16 @@ def test_numbered_rows_lie_together_by_date(spark, monkeypatch, most):
     assert got.where("order_sequence = running_total").count() == 300
 
 
+def test_numbering_moves_no_totals_beside_the_rows(spark):
+    """Most customers have one order a day, so totals of each day would be as many as the rows."""
+    rows = [(i % 50, f"2026-01-{1 + i // 50:02d}", i, 1) for i in range(500)]
+    df = spark.createDataFrame(rows, "customer_id long, order_date string, order_id long, amount long")
+    got = sequence_and_running_total(df, "customer_id", "order_date", "order_id", "amount", totals=("n", "total"))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Union" not in plan
+    assert got.where("order_sequence = running_total and n = 10 and total = 10").count() == 500
+
+
 def test_rows_that_are_not_numbered_stay_out_of_the_windows(spark):
     """An incremental run orders only its own rows, and its totals still cover all of them."""
     rows = [(1, "2026-01-01", 1, 5), (1, "2026-01-03", 2, 7), (None, "2026-01-03", 3, 1), (None, None, 4, 2), (2, "2026-01-01", 5, 9)]
