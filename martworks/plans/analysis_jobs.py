@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import midnight
 from martworks.operators.latest import latest_per_key
+from martworks.plans import marts
 from martworks.plans.context import Warehouse
 from martworks.sources import readers
 
@@ -44,20 +45,19 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     details: ``customers`` ordered in that month, ``cohort_customers`` is the cohort's
     size. Month 0 is the first-order month itself.
 
-    Orders are first reduced to one row per customer and month (partial aggregation,
-    so a customer with very many orders adds one row per month), then joined to the
-    customer's first month, one row per customer.
+    One order of each customer and month is enough, so the others are dropped before
+    customers are looked up, and a customer with very many orders is one row a month.
     """
-    details = Warehouse(spark, source_dir).order_details.where(F.col("order_date").isNotNull())
-    active = details.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
-    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    joined = active.join(first, "customer_id")
+    w = Warehouse(spark, source_dir)
+    month = F.trunc("order_date", "month")
+    orders = w.latest_orders.where("order_date is not null").withColumn("month", month).dropDuplicates(["customer_id", "month"])
+    active = marts.order_details(w.latest_customers, orders.drop("month")).select("customer_id", month.alias("month"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
     offset = F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
-    counts = joined.groupBy("cohort_month", offset).agg(F.count(F.lit(1)).alias("customers"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
-    return counts.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since_first", "customers", "cohort_customers"
-    )
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", offset).agg(F.count(F.lit(1)).alias("customers"))
+    # Every customer of a cohort ordered in its month 0. There is one row per cohort and month here.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since_first", "customers", size.alias("cohort_customers"))
 
 
 def details_at_close(customer_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
