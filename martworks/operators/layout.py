@@ -28,3 +28,16 @@ def along_curve(rows: DataFrame, first: str, second: str, file_rows: int = 2_000
     curve = rows.withColumn("_band", band).withColumn("_height", F.when(F.col("_band") % 2 == 0, height).otherwise(-height))
     order = ["_band", "_height", first]
     return curve.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_band", "_height")
+
+
+#: Rows that one task sorts or groups by key.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(rows: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """How many tasks to deal ``rows`` to, by a key, for about ``task_rows`` rows each.
+
+    Tasks are otherwise sized by compressed bytes, of which narrow rows need so few that one
+    task may hold many millions of them. ``rows`` are counted, so pass a stored table.
+    """
+    return max(-(-rows.count() // task_rows), rows.sparkSession.sparkContext.defaultParallelism)

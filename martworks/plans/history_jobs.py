@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from martworks.functions.columns import midnight
 from martworks.operators import history as H
+from martworks.operators.layout import tasks_for
 from martworks.operators.quality import Rule
 from martworks.plans.context import RUN_TS, Warehouse, check_and_record, new_run_dir, store
 from martworks.plans.stored_history import merge_into_history, store_history
@@ -288,11 +289,12 @@ def order_status_durations(spark: SparkSession, source_dir: str, run_ts: str = R
     """Days that each order spent in each status, and whether it has that status now.
 
     A status lasts from its row's order date to that of the order's next row, the last
-    one to the run date. Time before the first known date doesn't count.
+    one to the run date. Time before the first known date doesn't count. A repeated row
+    follows its copy after no days, so repeats need not be removed first.
     """
-    rows = readers.order_rows(spark, source_dir).select("order_id", "order_date", "loaded_at", "order_status").distinct()
+    rows = readers.order_rows(spark, source_dir).select("order_id", "order_date", "loaded_at", "order_status")
     following = Window.partitionBy("order_id").orderBy("order_date", "loaded_at", "order_status")
-    periods = rows.select(
+    periods = rows.repartition(tasks_for(rows), "order_id").select(
         "order_id",
         "order_status",
         F.datediff(F.lead("order_date", 1, instant(run_ts).date()).over(following), "order_date").alias("days"),
