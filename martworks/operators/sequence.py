@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.operators.layout import tasks_for
+
 
 #: Rows of one key that one window numbers; keys with more are cut into chunks.
 KEY_ROWS = 500_000
@@ -104,7 +106,7 @@ def _numbered(
     """Rows with ``_seq`` and ``_run``: by one window, or in chunks for very large keys."""
     # Inside a struct NULL keys are equal, so they join like any other.
     large = rows.groupBy(F.struct(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > KEY_ROWS).select("_key")
-    chunked = None
+    chunked, tasks = None, tasks_for(rows)
     if not large.isEmpty():
         # At most one row for every KEY_ROWS rows.
         keyed, large = rows.withColumn("_key", F.struct(key)), F.broadcast(large)
@@ -115,7 +117,8 @@ def _numbered(
     found = {"_seq": F.count(F.lit(1)).over(upto), "_run": F.sum(value_col).over(upto)}
     if totals is not None:
         found |= {totals[0]: F.count(id_col).over(whole), totals[1]: F.sum(value_col).over(whole)}
-    rows = rows.withColumns(found)
+    # Tasks of bounded size sort their rows in memory, however many there are in all.
+    rows = rows.repartition(tasks, key).withColumns(found)
     return rows if chunked is None else rows.unionByName(chunked)
 
 

@@ -116,3 +116,11 @@ def test_kpi_types(spark, sf001):
     for name in ("total_revenue", "high_value_revenue", "medium_value_revenue", "low_value_revenue"):
         assert types[name] == "decimal(20,2)", name
     assert types["avg_order_value"] == "decimal(14,6)"
+
+
+def test_numbering_deals_rows_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "tasks_for", lambda rows: 7)
+    df = spark.range(50).selectExpr("id as order_id", "id % 9 as customer_id", "date'2024-01-01' as order_date", "1 as amount")
+    got = sequence_and_running_total(df, "customer_id", "order_date", "order_id", "amount", by_date=False)
+    assert got.rdd.getNumPartitions() == 7
+    assert got.where("order_sequence = running_total").count() == 50
